@@ -87,3 +87,11 @@ def empty_combined(spark) -> DataFrame:
 def empty_ledger(spark) -> DataFrame:
     """An empty, typed ledger."""
     return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def employees_not_enrolled(roster: DataFrame, ledger: DataFrame,
+                           programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """Roster rows (staff excluded, repeats kept) whose cleaned e-mail no ledger row has: the outreach list."""
+    listed = roster_clean(roster, programme).where(F.col("email").isNotNull() & (F.col("email") != ""))
+    bought = ledger.select(normalize_email("email").alias("email")).where(F.col("email").isNotNull()).distinct()
+    return listed.join(bought, "email", "left_anti").select("email", "employee_no", "region", "work_unit", "position")
