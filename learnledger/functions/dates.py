@@ -49,5 +49,5 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def micros_between(later: Column | str, earlier: Column | str) -> Column:
-    """Exact difference of two timestamps in microseconds (a long)."""
-    return F.unix_micros(_c(later).cast("timestamp")) - F.unix_micros(_c(earlier).cast("timestamp"))
+    """Exact difference of two zone-less timestamps in microseconds (a long), independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", _c(earlier), _c(later))
