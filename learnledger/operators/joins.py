@@ -1,9 +1,7 @@
-"""Join helpers: size-checked broadcast and a skew-splitting null-safe full outer join."""
+"""Join helpers: size-checked broadcast and a skew-safe null-matching full outer join."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,12 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when its row count is proven small; otherwise leave the join to the planner.
 
-    Used for catalogue tables (courses, categories, vouchers, course structure) whose size
-    does not grow with activity. Above the bound the join falls back to a shuffle join.
+    This runs a small counting job, so it is meant for tables that are not cheap to
+    size from file statistics. Catalogue joins inside the jobs are left unhinted
+    instead: the planner broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution switches a shuffle
+    join to a broadcast join once the real size of a side is known, so the size is
+    always checked and a shuffle join remains the fallback.
     """
     return F.broadcast(df) if fits(df, max_rows) else df
 
@@ -30,75 +32,36 @@ def null_safe_key(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
 
 
-def hot_keys(left: DataFrame, right: DataFrame, hot_rows: int, max_buckets: int,
-             pair_budget: int) -> DataFrame:
-    """Keys present on both sides that are too big for one task.
-
-    A key is hot when one side holds at least ``hot_rows`` rows or when it would emit
-    more than ``pair_budget`` pairs. Counting uses map-side partial aggregation, so even
-    a key holding a third of all rows costs one small shuffle. The result has at most
-    (|left| + |right|) / min(hot_rows, sqrt(pair_budget)) rows, which bounds its
-    broadcast. ``_buckets`` is how many tasks share the key and ``_spread_left`` tells
-    which side is split (the larger) and which is replicated into every bucket.
-    """
-    lc = left.groupBy("_kn", "_kv").agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.groupBy("_kn", "_kv").agg(F.count(F.lit(1)).alias("_nr"))
-    bigger = F.greatest("_nl", "_nr")
-    pairs = F.col("_nl").cast("double") * F.col("_nr").cast("double")
-    need = F.greatest(bigger / F.lit(float(hot_rows)), pairs / F.lit(float(pair_budget)))
-    return (
-        lc.join(rc, ["_kn", "_kv"], "inner")
-        .where((bigger >= hot_rows) | (pairs >= pair_budget))
-        .select(
-            "_kn", "_kv",
-            F.least(F.lit(max_buckets), bigger, F.greatest(F.lit(2), F.ceil(need))).cast("int").alias("_buckets"),
-            (F.col("_nl") >= F.col("_nr")).alias("_spread_left"),
-        )
-    )
-
-
-def _salted(df: DataFrame, hot: DataFrame, spread_when: bool, row_cols: Sequence[str]) -> DataFrame:
-    """Attach the salt: hot rows on the spread side hash into a bucket, on the other side replicate."""
-    tagged = df.join(hot, ["_kn", "_kv"], "left")
-    is_hot = F.col("_buckets").isNotNull()
-    spread = is_hot & (F.col("_spread_left") == F.lit(spread_when))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in row_cols]), F.col("_buckets")).cast("int")
-    salts = (
-        F.when(~is_hot, F.array(F.lit(0)))
-        .when(spread, F.array(bucket))
-        .otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
-    )
-    return tagged.withColumn("_salt", F.explode(salts)).withColumn("_hot", is_hot).drop("_buckets", "_spread_left")
-
-
-def null_safe_full_join(left: DataFrame, right: DataFrame, key: str,
-                        hot_rows: int = 200_000, max_buckets: int = 512,
-                        pair_budget: int = 50_000_000) -> DataFrame:
-    """Many-to-many full outer join on ``key`` where NULL matches NULL, with hot keys split.
+def null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Many-to-many full outer join on ``key`` where NULL matches NULL, safe for hot keys.
 
     Every matching pair becomes one row and unmatched rows of either side are kept, with
     the other side's columns NULL. ``key`` appears once, taken from whichever side has
-    the row. Adaptive execution cannot split a skewed full outer join, so keys holding
-    many rows (a NULL or blank e-mail, a shared demo account) are salted here: the larger
-    side of such a key is spread over several buckets by a hash of the whole row, and the
-    smaller side is copied into each bucket. Copies that find no partner are dropped,
-    which is exact because a hot key has rows on both sides.
-    Other column names must not clash between the two sides.
+    the row. Other column names must not clash between the two sides.
+
+    Adaptive execution cannot split a skewed partition of a full outer join, and a NULL
+    or blank e-mail (or a shared demo account) can hold a large share of both sides. The
+    join is therefore written as its three disjoint parts: the inner join (matched
+    pairs), left rows without a partner and right rows without a partner. All three
+    read the same two shuffles, and adaptive execution splits a skewed partition of an
+    inner or anti join across tasks at run time, so no hot key lands in one task.
+    The NULL-matching key is spelled as (key IS NULL, coalesce(key, '')) so it is a
+    plain equi-join on non-null columns.
     """
-    lcols = [c for c in left.columns]
+    lcols = list(left.columns)
     rcols = [c for c in right.columns if c != key]
-    lk = null_safe_key(left, key).withColumn("_from_left", F.lit(True))
-    rk = null_safe_key(right.withColumnRenamed(key, "_rkey"), "_rkey").withColumn("_from_right", F.lit(True))
-    hot = sized_broadcast(hot_keys(lk, rk, hot_rows, max_buckets, pair_budget))
-    ls = _salted(lk, hot, True, lcols)
-    rs = _salted(rk, hot, False, ["_rkey"] + rcols).withColumnRenamed("_hot", "_rhot")
-    joined = ls.join(rs, ["_kn", "_kv", "_salt"], "full")
-    matched = F.col("_from_left").isNotNull() & F.col("_from_right").isNotNull()
-    hot_row = F.coalesce(F.col("_hot"), F.col("_rhot"))
-    out = joined.where(matched | ~hot_row)
-    return out.select(
-        *[F.coalesce(F.col(key), F.col("_rkey")).alias(key) if c == key else F.col(c) for c in lcols],
+    lk = null_safe_key(left, key)
+    rk = null_safe_key(right.withColumnRenamed(key, "_rkey"), "_rkey")
+    keys = ["_kn", "_kv"]
+    pairs = lk.join(rk, keys, "inner").select(
+        *[F.col(c) for c in lcols], *[F.col(c) for c in rcols],
+        F.lit(True).alias("_in_left"), F.lit(True).alias("_in_right"))
+    left_only = lk.join(rk.select(*keys), keys, "left_anti").select(
+        *[F.col(c) for c in lcols], *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols],
+        F.lit(True).alias("_in_left"), F.lit(False).alias("_in_right"))
+    right_only = rk.join(lk.select(*keys), keys, "left_anti").select(
+        *[F.col("_rkey").alias(c) if c == key else F.lit(None).cast(left.schema[c].dataType).alias(c)
+          for c in lcols],
         *[F.col(c) for c in rcols],
-        F.col("_from_left").isNotNull().alias("_in_left"),
-        F.col("_from_right").isNotNull().alias("_in_right"),
-    )
+        F.lit(False).alias("_in_left"), F.lit(True).alias("_in_right"))
+    return pairs.unionByName(left_only).unionByName(right_only)

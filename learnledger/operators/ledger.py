@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from learnledger.functions.numbers import round_ratio_half_away_1dp
 from learnledger.functions.text import completion_status, content_matches
-from learnledger.operators.joins import sized_broadcast
 from learnledger.settings import DEFAULT_PROGRAMME, Programme
 from learnledger.sources.tables import Sources
 
@@ -48,10 +47,10 @@ def sponsored_transactions(transactions: DataFrame, vouchers: DataFrame,
                            programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
     """Settled purchases made with a sponsored voucher code, with that code.
 
-    The voucher catalogue filtered to the sponsored codes is tiny and broadcast after a
-    size check, so the purchase table is never shuffled for this step.
+    The voucher catalogue filtered to the sponsored codes is tiny; the planner broadcasts
+    it on its size estimate, so the purchase table is not shuffled for this step.
     """
-    codes = sized_broadcast(sponsored_vouchers(vouchers, programme.codes))
+    codes = sponsored_vouchers(vouchers, programme.codes)
     return (
         settled_transactions(transactions)
         .join(codes, "voucher_serial", "inner")
@@ -130,7 +129,7 @@ def course_catalogue(courses: DataFrame, categories: DataFrame, sections: DataFr
     return (
         courses.select(F.col("serial").alias("c_serial"), "title", "category_serial",
                        F.col("price_normal").alias("price"))
-        .join(sized_broadcast(cats), "category_serial", "left")
+        .join(cats, "category_serial", "left")
         .join(structure, "c_serial", "left")
         .select("c_serial", "title", "category_name", "price",
                 F.coalesce("n_sections", F.lit(0)).alias("n_sections"),
@@ -158,12 +157,12 @@ def ledger_parts(sources: Sources, programme: Programme = DEFAULT_PROGRAMME) ->
     vouchers = sponsored_vouchers(sources["vouchers"], programme.codes)
     tx = (
         settled_transactions(sources["transactions"])
-        .join(sized_broadcast(vouchers), "voucher_serial", "inner")
+        .join(vouchers, "voucher_serial", "inner")
         .select(F.col("serial").alias("transaction_id"), F.col("created_at").alias("enroll_date"),
                 "user_serial", "course_serial", "voucher_serial", F.col("code").alias("voucher"))
     )
-    catalogue = sized_broadcast(course_catalogue(
-        sources["courses"], sources["categories"], sources["course_sections"], sources["course_contents"]))
+    catalogue = course_catalogue(
+        sources["courses"], sources["categories"], sources["course_sections"], sources["course_contents"])
     tx = tx.join(catalogue, tx.course_serial == catalogue.c_serial, "left")
 
     # Enrollment rows use the transaction's own keys, so they survive a missing user or

@@ -31,22 +31,21 @@ def roster_clean(roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME) ->
         "email", *[c for c in roster.columns if c != "email"])
 
 
-def _reconcile(ledger: DataFrame, roster: DataFrame, programme: Programme, hot_rows: int) -> DataFrame:
+def _reconcile(ledger: DataFrame, roster: DataFrame, programme: Programme) -> DataFrame:
     require_email(ledger, "ledger")
     require_email(roster, "roster")
     left = clean_emails(ledger, programme.staff_domain)
     right = clean_emails(roster, programme.staff_domain).select("email", *ROSTER_COLUMNS)
-    return null_safe_full_join(left, right, "email", hot_rows=hot_rows)
+    return null_safe_full_join(left, right, "email")
 
 
-def combined_table(ledger: DataFrame, roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME,
-                   hot_rows: int = 200_000) -> DataFrame:
+def combined_table(ledger: DataFrame, roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
     """Full outer join of ledger and roster on cleaned e-mail, NULL matching NULL.
 
     Every matching pair is one row (a roster e-mail listed twice doubles that person's
     ledger rows), and unmatched rows of either side are kept with the other side NULL.
     """
-    joined = _reconcile(ledger, roster, programme, hot_rows)
+    joined = _reconcile(ledger, roster, programme)
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COMBINED_SCHEMA.fields])
 
 

@@ -56,27 +56,39 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet`` and conform it to the declared schema.
+def source_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
 
-    The file footer is checked first, so a missing required column fails the load
-    rather than turning into a column of NULLs.
-    """
-    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+
+def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a source as stored (its own footer schema), raising SourceError when unreadable."""
+    path = source_path(source_dir, name)
     try:
-        raw = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception as exc:  # the reader raises several exception types
         raise SourceError(f"cannot read {path}: {exc}") from exc
-    return conform(name, raw)
+
+
+def read_source(spark: SparkSession, source_dir: str, name: str, validate: bool = False) -> DataFrame:
+    """Read ``<source_dir>/<name>.parquet`` with its declared schema.
+
+    With ``validate`` the file footer is checked first, so a missing required column
+    fails the load instead of reading as a column of NULLs. Without it no job runs
+    until the data is used: the declared schema replaces footer inference.
+    """
+    if validate:
+        return conform(name, read_raw(spark, source_dir, name))
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
 class Sources(Mapping[str, DataFrame]):
     """The twelve input tables by name, loaded lazily from a folder or given directly."""
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None,
-                 source_dir: str | None = None):
+                 source_dir: str | None = None, validate: tuple[str, ...] = ("roster",)):
         self.spark = spark
         self.source_dir = source_dir
+        self.validate = validate
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
     @classmethod
@@ -87,7 +99,7 @@ class Sources(Mapping[str, DataFrame]):
         if name not in self._tables:
             if self.source_dir is None:
                 raise KeyError(name)
-            self._tables[name] = read_source(self.spark, self.source_dir, name)
+            self._tables[name] = read_source(self.spark, self.source_dir, name, name in self.validate)
         return self._tables[name]
 
     def __iter__(self):
@@ -100,7 +112,7 @@ class Sources(Mapping[str, DataFrame]):
         """A copy in which one table is replaced."""
         tables = dict(self._tables)
         tables[name] = df
-        return Sources(self.spark, tables, self.source_dir)
+        return Sources(self.spark, tables, self.source_dir, self.validate)
 
 
 def sources_from_rows(spark: SparkSession, rows: Mapping[str, list]) -> Sources:
