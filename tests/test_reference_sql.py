@@ -14,6 +14,7 @@ from oracle import compare
 MODULES = (
     ("learnledger.plans.programme", "learnledger.plans.programme_sql"),
     ("learnledger.plans.analyses", "learnledger.plans.analyses_sql"),
+    ("learnledger.plans.advanced", "learnledger.plans.advanced_sql"),
 )
 
 # Results whose row order is part of the definition.
