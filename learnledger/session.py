@@ -50,24 +50,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set by the deployment. In local mode, where nothing is
-    shared anyway, a fresh private folder is created and registered when it is unset.
+    shared anyway, a fresh private folder is registered as the checkpoint folder when
+    the setting is absent.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="learnledger-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="learnledger-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:

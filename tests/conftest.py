@@ -22,9 +22,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "learnledger-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="learnledger-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="learnledger-test-"))
     yield session
     session.stop()
 
