@@ -34,25 +34,23 @@ def is_complete() -> Column:
 
 
 def _person_flags(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (keys, non-null e-mail) with whether the person enrolled and completed."""
-    return (
-        df.where(F.col("email").isNotNull())
-        .groupBy(*keys, "email")
-        .agg(F.bool_or(is_enrolled()).alias("enrolled"), F.bool_or(is_complete()).alias("completed"))
-    )
+    """One row per (keys, e-mail), NULL e-mail included, with whether the person enrolled and completed."""
+    return df.groupBy(*keys, "email").agg(
+        F.bool_or(is_enrolled()).alias("enrolled"), F.bool_or(is_complete()).alias("completed"))
 
 
 def funnel(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: headcount, enrolled and completed people; groups with only NULL e-mails get 0."""
-    groups = df.select(*keys).distinct()
-    people = _person_flags(df, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("headcount"),
-        F.count_if("enrolled").alias("enrolled"),
-        F.count_if("completed").alias("completed"),
+    """Per group: headcount, enrolled and completed people (distinct non-null e-mails).
+
+    The NULL e-mail stays a row of the first step, so a group holding only NULL
+    e-mails still appears, with zero counts.
+    """
+    named = F.col("email").isNotNull()
+    return _person_flags(df, keys).groupBy(*keys).agg(
+        F.count("email").cast("long").alias("headcount"),
+        F.count_if(named & F.col("enrolled")).cast("long").alias("enrolled"),
+        F.count_if(named & F.col("completed")).cast("long").alias("completed"),
     )
-    return groups.join(people, keys, "left").select(
-        *keys, zero_fill("headcount").alias("headcount"), zero_fill("enrolled").alias("enrolled"),
-        zero_fill("completed").alias("completed"))
 
 
 # ---------------------------------------------------------------- headline figures
@@ -289,12 +287,15 @@ def region_monthly_funnel(combined: DataFrame) -> DataFrame:
     """Enrolled and completing people and spend per region and month of purchase."""
     rows = combined.where(F.col("region").isNotNull() & F.col("enroll_date").isNotNull()) \
         .withColumn("month", month_start("enroll_date"))
-    flags = _person_flags(rows, ["region", "month"]).groupBy("region", "month").agg(
-        F.count_if("enrolled").alias("enrolled"), F.count_if("completed").alias("completed"))
-    spend = rows.groupBy("region", "month").agg(zero_fill(F.sum("price")).alias("spend"))
-    return spend.join(flags, ["region", "month"], "left").select(
-        "region", "month", zero_fill("enrolled").alias("enrolled"), zero_fill("completed").alias("completed"),
-        "spend")
+    per_person = rows.groupBy("region", "month", "email").agg(
+        F.bool_or(is_enrolled()).alias("enrolled"), F.bool_or(is_complete()).alias("completed"),
+        F.sum("price").alias("spend"))
+    named = F.col("email").isNotNull()
+    return per_person.groupBy("region", "month").agg(
+        F.count_if(named & F.col("enrolled")).cast("long").alias("enrolled"),
+        F.count_if(named & F.col("completed")).cast("long").alias("completed"),
+        zero_fill(F.sum("spend")).alias("spend"),
+    )
 
 
 def learners_off_roster(ledger: DataFrame, roster: DataFrame,
