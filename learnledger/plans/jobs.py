@@ -158,7 +158,6 @@ CHANGE_COLUMNS = {
     "course_user_progress": ("updated_at",),
     "course_user_quiz_answers": ("answered_at",),
     "voucher_claims": ("claimed_at",),
-    "users": ("created_at",),
 }
 LOOKBACK = dt.timedelta(days=15)
 
@@ -179,36 +178,81 @@ def _high_water(src: Sources) -> DataFrame:
     return out
 
 
-def changed_transactions(src: Sources, since: dt.datetime) -> DataFrame:
+# Tables without change times, fingerprinted per key instead: (table, key column, level).
+FINGERPRINTS = (
+    ("users", "serial", "user"),
+    ("courses", "serial", "course"),
+    ("course_sections", "course_serial", "course"),
+    ("course_contents", "course_serial", "course"),
+    ("categories", "serial", "category"),
+    ("vouchers", "serial", "voucher"),
+)
+
+
+def fingerprints(src: Sources) -> DataFrame:
+    """(table_name, key, fp, rows): an order-independent hash of every row per key of the untimed tables."""
+    parts = []
+    for table, key, _ in FINGERPRINTS:
+        df = src[table]
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        parts.append(df.groupBy(F.col(key).alias("key")).agg(
+            F.sum(F.shiftright(row_hash, 1)).alias("fp"), F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "key", "fp", "rows"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def changed_transactions(src: Sources, since: dt.datetime, previous: DataFrame | None = None,
+                         current: DataFrame | None = None) -> DataFrame:
     """Transaction ids whose ledger rows may differ from a build that saw changes up to ``since``.
 
     A transaction is affected when it changed itself, when an enrollment, progress row
-    or quiz answer of its (user, course) changed, or when its user or that user's
-    claims changed. Rows carrying a change time within LOOKBACK before ``since`` are
-    rechecked as well, which absorbs rows delivered late.
+    or quiz answer of its (user, course) changed, or when its user's claims changed;
+    rows carrying a change time within LOOKBACK before ``since`` are rechecked as well,
+    which absorbs rows delivered late. Tables without change times (users and the
+    catalogue) are compared by per-key fingerprints with the previous run.
     """
     t0 = F.lit((since - LOOKBACK).isoformat(sep=" ")).cast("timestamp_ntz")
 
     def recent(table: str) -> DataFrame:
-        cols = CHANGE_COLUMNS[table]
-        return src[table].where(_latest_of(cols) > t0)
+        return src[table].where(_latest_of(CHANGE_COLUMNS[table]) > t0)
 
-    tx = src["transactions"].select(F.col("serial").alias("transaction_id"), "user_serial", "course_serial")
+    tx = src["transactions"].select(F.col("serial").alias("transaction_id"), "user_serial", "course_serial",
+                                    "voucher_serial")
     pairs = (
         recent("course_users").select("user_serial", "course_serial")
         .unionByName(recent("course_user_progress").select("user_serial", "course_serial"))
         .unionByName(recent("course_user_quiz_answers").select("user_serial", "course_serial"))
         .distinct()
     )
-    users = (
-        recent("voucher_claims").select("user_serial")
-        .unionByName(recent("users").select(F.col("serial").alias("user_serial")))
-        .distinct()
-    )
+    users = recent("voucher_claims").select("user_serial")
+    courses = None
+    vouchers = None
+    if previous is not None and current is not None:
+        now_fp = current.select("table_name", "key", F.struct("fp", "rows").alias("now"))
+        then_fp = previous.select("table_name", "key", F.struct("fp", "rows").alias("then"))
+        diff = now_fp.join(then_fp, ["table_name", "key"], "full_outer") \
+            .where(~F.col("now").eqNullSafe(F.col("then"))).select("table_name", "key")
+        level = {t: lv for t, _, lv in FINGERPRINTS}
+
+        def keys_at(lv: str) -> DataFrame:
+            return diff.where(F.col("table_name").isin([t for t, v in level.items() if v == lv])).select("key")
+
+        users = users.unionByName(keys_at("user").withColumnRenamed("key", "user_serial"))
+        category_courses = src["courses"].join(keys_at("category").withColumnRenamed("key", "category_serial"),
+                                               "category_serial", "left_semi").select(F.col("serial").alias("key"))
+        courses = keys_at("course").unionByName(category_courses).withColumnRenamed("key", "course_serial")
+        vouchers = keys_at("voucher").withColumnRenamed("key", "voucher_serial")
     own = recent("transactions").select(F.col("serial").alias("transaction_id"))
-    by_pair = tx.join(pairs, ["user_serial", "course_serial"], "left_semi").select("transaction_id")
-    by_user = tx.join(users, "user_serial", "left_semi").select("transaction_id")
-    return own.unionByName(by_pair).unionByName(by_user).distinct()
+    found = own.unionByName(tx.join(pairs, ["user_serial", "course_serial"], "left_semi").select("transaction_id")) \
+        .unionByName(tx.join(users.distinct(), "user_serial", "left_semi").select("transaction_id"))
+    if courses is not None:
+        found = found.unionByName(tx.join(courses.distinct(), "course_serial", "left_semi").select("transaction_id"))
+    if vouchers is not None:
+        found = found.unionByName(tx.join(vouchers.distinct(), "voucher_serial", "left_semi").select("transaction_id"))
+    return found.distinct()
 
 
 def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None,
@@ -225,6 +269,7 @@ def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir:
     current = store.latest(spark, state_dir)
     vid = run_id if run_id is not None else _micros(_now())
     marks = _high_water(src)
+    prints = fingerprints(src)
     if current is None:
         ledger = led.enrollment_ledger(src, programme)
     else:
@@ -233,8 +278,10 @@ def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir:
         if since is None:
             ledger = led.enrollment_ledger(src, programme)
         else:
-            ledger = merge_ledger(stored, src, changed_transactions(src, since), programme)
+            previous = spark.read.parquet(f"{current.path}/fingerprints")
+            ledger = merge_ledger(stored, src, changed_transactions(src, since, previous, prints), programme)
     path = store.write_version(ledger, state_dir, vid, "data")
     store.write_version(marks.coalesce(1), state_dir, vid, "marks")
+    store.write_version(prints, state_dir, vid, "fingerprints")
     store.commit(spark, path)
     return spark.read.parquet(f"{path}/data")

@@ -68,7 +68,7 @@ def test_export_writes_every_report(spark, work):
     assert spark.read.parquet(store.latest(spark, f"{out}/top_titles").path + "/data").count() == counts["top_titles"]
 
 
-def _old_and_new():
+def _old_and_new(untimed: bool = False):
     old = golden_rows()
     new = golden_rows()
     # Purchase 105 was pending when the ledger was stored and has since settled.
@@ -76,6 +76,10 @@ def _old_and_new():
         (r[0], r[1], r[2], r[3], r[4], "SUCCEEDED", "f", None, ts("2025-02-03 10:00")) if r[0] == 105 else r
         for r in new["transactions"]
     ]
+    if untimed:
+        # Budi changed the e-mail of his account and the SQL course got a new price; neither table has change times.
+        new["users"] = [(r[0], r[1], r[2], "budi.new@corp.example", r[4]) if r[0] == 2 else r for r in new["users"]]
+        new["courses"] = [(r[0], r[1], r[2], 175000, r[4]) if r[0] == 10 else r for r in new["courses"]]
     # Purchase 100 was refunded after the cut-off and must disappear.
     new["transactions"] = [
         (r[0], r[1], r[2], r[3], r[4], "REFUNDED", r[6], None, ts("2025-02-04 10:00")) if r[0] == 100 else r
@@ -97,7 +101,7 @@ def test_upsert_replaces_changed_purchases(spark):
 
 
 def test_incremental_refresh_reaches_the_full_ledger(spark, work):
-    old, new = _old_and_new()
+    old, new = _old_and_new(untimed=True)
     state = os.path.join(work, "state")
     old_dir = _write_sources(spark, old, os.path.join(work, "old"))
     new_dir = _write_sources(spark, new, os.path.join(work, "new"))
