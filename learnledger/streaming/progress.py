@@ -16,9 +16,50 @@ from learnledger.streaming.feeds import feed, run_to_end
 KEY = ["user_serial", "course_serial", "course_content_serial"]
 
 
-def _next_version(spark: SparkSession, base: str) -> int:
-    found = store.versions(spark, base)
-    return found[-1].id + 1 if found else 1
+# Deltas merged into the stored table before it is compacted into a new base.
+COMPACT_EVERY = 16
+
+
+def _write_delta(spark: SparkSession, deltas: str, rows: DataFrame, batch_id: int) -> None:
+    """Commit one micro-batch's changed rows as a delta; a replayed batch writes a fresh attempt."""
+    for attempt in range(1000):
+        vid = batch_id * 1000 + attempt
+        path = store.version_path(deltas, vid)
+        if store.is_committed(spark, path):
+            return
+        if store.exists(spark, path):
+            continue
+        store.write_version(rows, deltas, vid, "data")
+        store.commit(spark, path)
+        return
+    raise RuntimeError(f"too many attempts for batch {batch_id}")
+
+
+def current_progress(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored progress table: latest row per key over the newest base and the deltas after it."""
+    columns = SOURCE_SCHEMAS["course_user_progress"].fieldNames()
+    base = store.latest(spark, f"{table}/base")
+    floor = base.id if base is not None else -1
+    parts = [spark.read.parquet(f"{v.path}/data") for v in store.versions(spark, f"{table}/deltas") if v.id > floor]
+    if base is not None:
+        parts.insert(0, spark.read.parquet(f"{base.path}/data"))
+    if not parts:
+        return None
+    rows = parts[0].select(*columns)
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(*columns))
+    return latest_progress(rows)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold the deltas into a new base once COMPACT_EVERY of them have accumulated."""
+    base = store.latest(spark, f"{table}/base")
+    floor = base.id if base is not None else -1
+    pending = [v for v in store.versions(spark, f"{table}/deltas") if v.id > floor]
+    if len(pending) >= COMPACT_EVERY:
+        merged = current_progress(spark, table)
+        path = store.write_version(merged, f"{table}/base", pending[-1].id, "data")
+        store.commit(spark, path)
 
 
 def stream_progress_latest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -26,10 +67,12 @@ def stream_progress_latest(spark: SparkSession, source_dir: str, work_dir: str |
 
     The stream keeps, in its state store, the latest row per (user, course, content)
     (latest updated_at, ties by larger serial), and each micro-batch emits only the keys
-    it changed. Those rows are merged into the stored table: a new version holds, per
-    key, the later of the stored row and the changed row. Redelivered rows and late rows
-    older than the stored one change nothing, and replaying a batch after a restart
-    merges the same rows again, which is harmless because the merge keeps the maximum.
+    it changed. The stored table is log-structured: a micro-batch appends its changed
+    rows as a committed delta (work proportional to the batch, not the table), readers
+    take the latest row per key over the base and the deltas, and the deltas are
+    compacted into a new base every COMPACT_EVERY batches. Redelivered rows and late
+    rows older than the stored one change nothing, and a batch replayed after a restart
+    writes a second delta with the same rows, which the latest-row rule absorbs.
     """
     work_dir = work_dir or work_path(spark, "streams", "progress_latest", unique=True)
     table = f"{work_dir}/current"
@@ -42,14 +85,11 @@ def stream_progress_latest(spark: SparkSession, source_dir: str, work_dir: str |
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read_latest(spark, table)
-        rows = batch.select(*columns)
-        if stored is not None:
-            rows = stored.select(*columns).unionByName(rows)
-        store.publish(latest_progress(rows), table, _next_version(spark, table))
+        _write_delta(spark, f"{table}/deltas", batch.select(*columns), batch_id)
+        compact(spark, table)
 
     run_to_end(changes.writeStream.outputMode("update").foreachBatch(merge), f"{work_dir}/checkpoint")
-    current = store.read_latest(spark, table)
+    current = current_progress(spark, table)
     if current is None:
         current = spark.createDataFrame([], SOURCE_SCHEMAS["course_user_progress"])
     return current.select(*columns)

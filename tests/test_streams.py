@@ -79,3 +79,14 @@ def test_late_rows_against_a_scan_in_file_order(spark, table_dir):
     got = sorted((r.serial, round(r.lateness_hours * 3_600_000_000))
                  for r in sp.stream_late_progress(spark, table_dir).collect())
     assert got == expected
+
+
+def test_progress_table_compacts_deltas(spark, table_dir, monkeypatch):
+    monkeypatch.setattr(sp, "COMPACT_EVERY", 2)
+    feed_dir, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    for part in range(4):
+        _deliver(table_dir, feed_dir, "course_user_progress", 4, part)
+        latest = sp.stream_progress_latest(spark, feed_dir, work)
+    from learnledger.sources import store
+    assert store.latest(spark, os.path.join(work, "current", "base")) is not None
+    compare(latest, streams_sql.STREAM_PROGRESS_LATEST_SQL, table_dir)
