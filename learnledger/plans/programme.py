@@ -13,7 +13,7 @@ from learnledger.operators import filters as flt
 from learnledger.operators import ledger as led
 from learnledger.operators import reports as rep
 from learnledger.operators import roster as ros
-from learnledger.session import work_path
+from learnledger.session import shared_dir, work_path
 from learnledger.settings import DEFAULT_FILTERS, DEFAULT_PROGRAMME, Filters, Programme
 from learnledger.sources.tables import Sources
 
@@ -27,8 +27,16 @@ def ledger_of(spark: SparkSession, source_dir: str, programme: Programme = DEFAU
 
 
 def combined_of(spark: SparkSession, source_dir: str, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """The combined table over the sources.
+
+    The ledger is materialised first (a reliable checkpoint in the shared folder): the
+    roster match reads it three times with different column needs, which would
+    otherwise recompute it, and the checkpoint also cuts the lineage of every report.
+    """
     src = sources(spark, source_dir)
-    return ros.combined_table(led.enrollment_ledger(src, programme), src["roster"], programme)
+    shared_dir(spark)
+    ledger = led.enrollment_ledger(src, programme).checkpoint()
+    return ros.combined_table(ledger, src["roster"], programme)
 
 
 def filtered_of(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
