@@ -1,32 +1,17 @@
-"""Join helpers: size-checked broadcast and a skew-safe null-matching full outer join."""
+"""Join helpers: a skew-safe full outer join in which NULL keys match.
+
+Lookups against fixed-size catalogue tables are left unhinted throughout the library:
+the planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, adaptive execution switches a shuffle join to
+a broadcast join once a side's real size is known, and a shuffle join stays the
+fallback. Explicit broadcasts are kept for tables bounded by construction.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven small; otherwise leave the join to the planner.
-
-    This runs a small counting job, so it is meant for tables that are not cheap to
-    size from file statistics. Catalogue joins inside the jobs are left unhinted
-    instead: the planner broadcasts a side whose estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution switches a shuffle
-    join to a broadcast join once the real size of a side is known, so the size is
-    always checked and a shuffle join remains the fallback.
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def null_safe_key(df: DataFrame, key: str) -> DataFrame:
     """Add ``_kn`` (key is NULL) and ``_kv`` (key or '') so NULL keys join each other by equality."""
     return df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
