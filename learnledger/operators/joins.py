@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def null_safe_key(df: DataFrame, key: str) -> DataFrame:
     """Add ``_kn`` (key is NULL) and ``_kv`` (key or '') so NULL keys join each other by equality."""
     return df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
