@@ -20,6 +20,20 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Starting points for a large cluster: scans and shuffles sized for ~256 MB partitions
+# (adaptive execution coalesces small ones and splits skewed ones), catalogue lookups
+# broadcast up to 64 MB, and RocksDB state for the streaming aggregation of progress.
+SCALE_CONF: dict[str, str] = {
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
