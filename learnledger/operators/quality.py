@@ -144,3 +144,27 @@ def duplicate_enrollments(course_users: DataFrame) -> DataFrame:
     return per_pair.where(F.col("rows") >= 2).select(
         "user_serial", "course_serial", F.col("rows").cast("long").alias("rows"), "serials",
         F.col("flags").cast("array<int>").alias("flags"), "has_null_flag")
+
+
+def course_catalogue_health(courses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Courses with catalogue problems that distort reports, and which problems they have.
+
+    Problems: the category id names no category, the title is NULL or has surrounding
+    spaces, the price is NULL or 0, or another course carries the same title (their
+    reports merge). One row per course with at least one problem; ``issues`` is sorted.
+    """
+    known = categories.select(F.col("serial").alias("category_serial"), F.lit(True).alias("_known"))
+    shared = courses.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("_same"))
+    c = courses.join(known, "category_serial", "left").join(shared, "title", "left")
+    checks = [
+        ("missing_category", F.col("category_serial").isNotNull() & F.col("_known").isNull()),
+        ("no_category", F.col("category_serial").isNull()),
+        ("null_title", F.col("title").isNull()),
+        ("padded_title", F.col("title") != F.btrim(F.col("title"))),
+        ("null_price", F.col("price_normal").isNull()),
+        ("zero_price", F.col("price_normal") == 0),
+        ("shared_title", F.col("_same") > 1),
+    ]
+    issues = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]))
+    return c.select(F.col("serial").alias("course_serial"), "title", F.sort_array(issues).alias("issues")) \
+        .where(F.size("issues") > 0)

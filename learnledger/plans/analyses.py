@@ -155,3 +155,18 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     qual.redelivered_progress(progress).write.mode("overwrite").parquet(
         work_path(spark, "quarantine", "redelivered_progress", unique=True))
     return report
+
+
+def course_catalogue_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = sources(spark, source_dir)
+    return qual.course_catalogue_health(src["courses"], src["categories"])
+
+
+def claim_to_purchase_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = sources(spark, source_dir)
+    return com.claim_to_purchase_latency(src["voucher_claims"], src["transactions"], src["vouchers"])
+
+
+def enrollments_outside_programme(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = sources(spark, source_dir)
+    return com.enrollments_outside_programme(src["course_users"], src["transactions"], src["vouchers"])

@@ -289,3 +289,46 @@ DUPLICATE_ENROLLMENTS_SQL = """SELECT user_serial, course_serial, CAST(COUNT(*)
             AS INTEGER[]) AS flags,
        bool_or(is_accomplished IS NULL) AS has_null_flag
 FROM course_users GROUP BY user_serial, course_serial HAVING COUNT(*) >= 2"""
+
+COURSE_CATALOGUE_HEALTH_SQL = """WITH shared AS (
+    SELECT title, COUNT(*) AS same FROM courses WHERE title IS NOT NULL GROUP BY title
+),
+flags AS (
+    SELECT c.serial AS course_serial, c.title,
+           list_sort(list_filter([
+               CASE WHEN c.category_serial IS NOT NULL AND k.serial IS NULL THEN 'missing_category' END,
+               CASE WHEN c.category_serial IS NULL THEN 'no_category' END,
+               CASE WHEN c.title IS NULL THEN 'null_title' END,
+               CASE WHEN c.title <> trim(c.title) THEN 'padded_title' END,
+               CASE WHEN c.price_normal IS NULL THEN 'null_price' END,
+               CASE WHEN c.price_normal = 0 THEN 'zero_price' END,
+               CASE WHEN s.same > 1 THEN 'shared_title' END
+           ], lambda x: x IS NOT NULL)) AS issues
+    FROM courses c LEFT JOIN categories k ON k.serial = c.category_serial
+    LEFT JOIN shared s ON s.title = c.title
+)
+SELECT course_serial, title, issues FROM flags WHERE len(issues) > 0"""
+
+CLAIM_TO_PURCHASE_LATENCY_SQL = """WITH first_claim AS (
+    SELECT user_serial, voucher_serial, MIN(claimed_at) AS claimed FROM voucher_claims GROUP BY ALL
+),
+first_buy AS (
+    SELECT user_serial, voucher_serial, MIN(created_at) AS bought FROM transactions
+    WHERE status = 'SUCCEEDED' AND invoice_id IS NOT NULL AND user_serial IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+    SELECT c.voucher_serial, epoch_us(b.bought) - epoch_us(c.claimed) AS gap
+    FROM first_claim c JOIN first_buy b USING (user_serial, voucher_serial) WHERE c.claimed IS NOT NULL
+)
+SELECT p.voucher_serial, any_value(v.code) AS code, CAST(COUNT(*) AS BIGINT) AS pairs,
+       CAST(SUM(p.gap) AS DOUBLE) / (COUNT(*) * 86400000000.0) AS avg_days,
+       CAST(quantile_cont(p.gap, 0.5) AS DOUBLE) / 86400000000.0 AS median_days
+FROM pairs p LEFT JOIN vouchers v ON v.serial = p.voucher_serial GROUP BY p.voucher_serial"""
+
+ENROLLMENTS_OUTSIDE_PROGRAMME_SQL = f"""SELECT cu.serial, cu.user_serial, cu.course_serial, cu.is_accomplished, cu.created_at
+FROM course_users cu
+WHERE NOT EXISTS (
+    SELECT 1 FROM transactions t JOIN vouchers v ON v.serial = t.voucher_serial
+    WHERE t.status = 'SUCCEEDED' AND t.invoice_id IS NOT NULL AND v.code IN {SPONSORED_CODES_SQL}
+      AND t.user_serial = cu.user_serial AND t.course_serial = cu.course_serial
+)"""
