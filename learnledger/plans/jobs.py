@@ -195,9 +195,11 @@ def fingerprints(src: Sources) -> DataFrame:
     for table, key, _ in FINGERPRINTS:
         df = src[table]
         row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        # Terms below 2**31 keep the sum inside a long for up to 2**32 rows per key.
         parts.append(df.groupBy(F.col(key).alias("key")).agg(
-            F.sum(F.shiftright(row_hash, 1)).alias("fp"), F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), "key", "fp", "rows"))
+            F.sum(F.pmod(row_hash, F.lit(2_147_483_647))).alias("fp"), F.bit_xor(row_hash).alias("fx"),
+            F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "key", "fp", "fx", "rows"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -231,8 +233,8 @@ def changed_transactions(src: Sources, since: dt.datetime, previous: DataFrame |
     courses = None
     vouchers = None
     if previous is not None and current is not None:
-        now_fp = current.select("table_name", "key", F.struct("fp", "rows").alias("now"))
-        then_fp = previous.select("table_name", "key", F.struct("fp", "rows").alias("then"))
+        now_fp = current.select("table_name", "key", F.struct("fp", "fx", "rows").alias("now"))
+        then_fp = previous.select("table_name", "key", F.struct("fp", "fx", "rows").alias("then"))
         diff = now_fp.join(then_fp, ["table_name", "key"], "full_outer") \
             .where(~F.col("now").eqNullSafe(F.col("then"))).select("table_name", "key")
         level = {t: lv for t, _, lv in FINGERPRINTS}
@@ -275,7 +277,10 @@ def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir:
     else:
         stored = spark.read.parquet(f"{current.path}/data")
         since = spark.read.parquet(f"{current.path}/marks").agg(F.max("t")).first()[0]
-        if since is None:
+        prints_path = f"{current.path}/fingerprints"
+        if since is None or not store.exists(spark, prints_path) or \
+                "fx" not in spark.read.parquet(prints_path).columns:
+            # Nothing to compare with: rebuild in full, which is always correct.
             ledger = led.enrollment_ledger(src, programme)
         else:
             previous = spark.read.parquet(f"{current.path}/fingerprints")
