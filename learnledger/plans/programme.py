@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the twelve Parquet exports,
 builds the ledger and the combined table lazily, and returns the report as a
-DataFrame. Nothing is collected to the driver.
+DataFrame. Nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
