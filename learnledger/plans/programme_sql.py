@@ -1,10 +1,9 @@
 """Reference SQL (DuckDB dialect) for the programme reports, used to test the Spark jobs.
 
 Each statement reads the source tables registered as views under their own names and
-states the report in the plainest form: the ledger joins everything first and groups
-afterwards, exactly as the definition reads, so it checks the fan-out arithmetic of the
-Spark job independently. Rounding is spelled out in integer arithmetic where the
-definition asks for exact decimal rounding.
+states the report as its definition reads: the ledger counts enrollment rows, claims,
+sections and contents per key and multiplies the summed learning time by them, and
+rounding is spelled out in integer arithmetic where exact decimal rounding is asked for.
 """
 
 from __future__ import annotations
@@ -39,46 +38,56 @@ distinct_progress AS (
 )"""
 
 LEDGER_CTE = f"""{DISTINCT_PROGRESS_CTE},
-quiz AS (
-    SELECT user_serial, course_serial, SUM(is_correct) AS total_correct_answers
-    FROM course_user_quiz_answers GROUP BY user_serial, course_serial
+settled AS (
+    SELECT tx.serial AS transaction_id, tx.created_at AS enroll_date, tx.user_serial, tx.course_serial,
+           tx.voucher_serial, vo.code AS voucher
+    FROM transactions tx JOIN vouchers vo ON vo.serial = tx.voucher_serial
+    WHERE tx.status = 'SUCCEEDED' AND tx.invoice_id IS NOT NULL AND vo.code IN {SPONSORED_CODES_SQL}
 ),
-fanned AS (
-    SELECT t.serial AS transaction_id, cu.is_accomplished, t.created_at AS enroll_date,
-           u.full_name AS name, u.phone_number, u.email, c.title, cat.name AS category_name,
-           v.code AS voucher, c.price_normal AS price,
-           p.created_at AS p_created, p.updated_at AS p_updated, p.progress_percentage,
-           p.progress_duration, p.score, q.total_correct_answers, cc.title AS content_title
-    FROM transactions t
-    LEFT JOIN users u ON t.user_serial = u.serial
-    LEFT JOIN courses c ON t.course_serial = c.serial
-    LEFT JOIN vouchers v ON t.voucher_serial = v.serial
-    LEFT JOIN voucher_claims vc ON vc.user_serial = u.serial AND vc.voucher_serial = v.serial
-    LEFT JOIN categories cat ON c.category_serial = cat.serial
-    LEFT JOIN course_users cu ON t.course_serial = cu.course_serial AND t.user_serial = cu.user_serial
-    LEFT JOIN distinct_progress p ON cu.course_serial = p.course_serial AND cu.user_serial = p.user_serial
-    LEFT JOIN course_sections cs ON c.serial = cs.course_serial
-    LEFT JOIN course_contents cc ON c.serial = cc.course_serial
-    LEFT JOIN quiz q ON u.serial = q.user_serial AND c.serial = q.course_serial
-    WHERE t.status = 'SUCCEEDED' AND t.invoice_id IS NOT NULL AND v.code IN {SPONSORED_CODES_SQL}
+flag_counts AS (
+    SELECT user_serial, course_serial, is_accomplished, COUNT(*) AS e FROM course_users GROUP BY ALL
+),
+pair_activity AS (
+    SELECT user_serial, course_serial, MIN(created_at) AS first_at, MAX(updated_at) AS last_at,
+           SUM(progress_percentage) AS pct_sum, COUNT(progress_percentage) AS pct_n,
+           SUM(progress_duration) AS seconds, MAX(score) AS best
+    FROM distinct_progress GROUP BY ALL
+),
+claim_counts AS (SELECT user_serial, voucher_serial, COUNT(*) AS n FROM voucher_claims GROUP BY ALL),
+section_counts AS (SELECT course_serial, COUNT(*) AS n FROM course_sections GROUP BY ALL),
+content_info AS (
+    SELECT course_serial, COUNT(*) AS n, bool_or(contains(lower(title), 'pre')) AS has_pre,
+           bool_or(contains(lower(title), 'post')) AS has_post
+    FROM course_contents GROUP BY ALL
+),
+quiz_sums AS (
+    SELECT user_serial, course_serial, SUM(is_correct) AS total FROM course_user_quiz_answers GROUP BY ALL
 ),
 ledger AS (
-    SELECT CAST(transaction_id AS BIGINT) AS transaction_id,
-           CAST(is_accomplished AS INTEGER) AS is_accomplished,
-           CAST(any_value(enroll_date) AS TIMESTAMP) AS enroll_date,
-           any_value(name) AS name, any_value(phone_number) AS phone_number, any_value(email) AS email,
-           any_value(title) AS title, any_value(category_name) AS category_name,
-           any_value(voucher) AS voucher, CAST(any_value(price) AS BIGINT) AS price,
-           CAST(MIN(p_created) AS TIMESTAMP) AS created_at, CAST(MAX(p_updated) AS TIMESTAMP) AS updated_at,
-           CASE WHEN COUNT(progress_percentage) > 0 THEN
-               CAST((20 * SUM(progress_percentage) + COUNT(progress_percentage))
-                    // (2 * COUNT(progress_percentage)) AS BIGINT) / 10.0 END AS progress,
-           CAST(SUM(progress_duration) AS DOUBLE) AS duration,
-           CAST(any_value(total_correct_answers) AS BIGINT) AS total_correct_answers,
-           CASE WHEN is_accomplished = 1 THEN 'Finished' ELSE 'In Progress' END AS status,
-           CAST(MAX(CASE WHEN contains(lower(content_title), 'pre') THEN score END) AS DOUBLE) AS pre_test,
-           CAST(MAX(CASE WHEN contains(lower(content_title), 'post') THEN score END) AS DOUBLE) AS post_test
-    FROM fanned GROUP BY transaction_id, is_accomplished
+    SELECT CAST(s.transaction_id AS BIGINT) AS transaction_id, CAST(f.is_accomplished AS INTEGER) AS is_accomplished,
+           CAST(s.enroll_date AS TIMESTAMP) AS enroll_date, usr.full_name AS name, usr.phone_number, usr.email,
+           crs.title, cat.name AS category_name, s.voucher, CAST(crs.price_normal AS BIGINT) AS price,
+           CAST(CASE WHEN f.e IS NOT NULL THEN a.first_at END AS TIMESTAMP) AS created_at,
+           CAST(CASE WHEN f.e IS NOT NULL THEN a.last_at END AS TIMESTAMP) AS updated_at,
+           CASE WHEN f.e IS NOT NULL AND a.pct_n > 0 THEN
+               CAST((20 * a.pct_sum + a.pct_n) // (2 * a.pct_n) AS BIGINT) / 10.0 END AS progress,
+           CAST(CASE WHEN f.e IS NOT NULL THEN a.seconds * f.e * greatest(1, coalesce(cl.n, 0))
+                * greatest(1, coalesce(sc.n, 0)) * greatest(1, coalesce(ci.n, 0)) END AS DOUBLE) AS duration,
+           CAST(CASE WHEN usr.serial IS NOT NULL AND crs.serial IS NOT NULL THEN q.total END AS BIGINT)
+               AS total_correct_answers,
+           CASE WHEN f.is_accomplished = 1 THEN 'Finished' ELSE 'In Progress' END AS status,
+           CAST(CASE WHEN f.e IS NOT NULL AND ci.has_pre THEN a.best END AS DOUBLE) AS pre_test,
+           CAST(CASE WHEN f.e IS NOT NULL AND ci.has_post THEN a.best END AS DOUBLE) AS post_test
+    FROM settled s
+    LEFT JOIN users usr ON usr.serial = s.user_serial
+    LEFT JOIN courses crs ON crs.serial = s.course_serial
+    LEFT JOIN categories cat ON cat.serial = crs.category_serial
+    LEFT JOIN flag_counts f ON f.user_serial = s.user_serial AND f.course_serial = s.course_serial
+    LEFT JOIN pair_activity a ON a.user_serial = s.user_serial AND a.course_serial = s.course_serial
+    LEFT JOIN claim_counts cl ON cl.user_serial = usr.serial AND cl.voucher_serial = s.voucher_serial
+    LEFT JOIN section_counts sc ON sc.course_serial = crs.serial
+    LEFT JOIN content_info ci ON ci.course_serial = crs.serial
+    LEFT JOIN quiz_sums q ON q.user_serial = usr.serial AND q.course_serial = crs.serial
 )"""
 
 _LEDGER_CLEAN = clean_email_sql("email")
@@ -340,35 +349,21 @@ ROSTER_CLEAN_SQL = f"""SELECT {_ROSTER_CLEAN} AS email, employee_no, region, wor
 WHERE NOT coalesce(ends_with({_ROSTER_CLEAN}, '{STAFF_SUFFIX}'), false)"""
 
 DURATION_FANOUT_AUDIT_SQL = f"""WITH {LEDGER_CTE},
-tx AS (
-    SELECT t.serial, t.user_serial, t.course_serial, t.voucher_serial, u.serial AS u_serial, c.serial AS c_serial
-    FROM transactions t
-    LEFT JOIN users u ON t.user_serial = u.serial
-    LEFT JOIN courses c ON t.course_serial = c.serial
-    JOIN vouchers v ON t.voucher_serial = v.serial
-    WHERE t.status = 'SUCCEEDED' AND t.invoice_id IS NOT NULL AND v.code IN {SPONSORED_CODES_SQL}
-),
-e AS (
-    SELECT user_serial, course_serial, is_accomplished, COUNT(*) AS e FROM course_users GROUP BY ALL
-),
-true_time AS (
-    SELECT user_serial, course_serial, SUM(progress_duration) AS seconds FROM distinct_progress GROUP BY ALL
-),
-rows AS (
-    SELECT tx.serial AS transaction_id, e.is_accomplished, coalesce(e.e, 0) AS e,
-           CASE WHEN e.e IS NOT NULL THEN tt.seconds END AS true_seconds,
-           (SELECT COUNT(*) FROM voucher_claims vc WHERE vc.user_serial = tx.u_serial
-                AND vc.voucher_serial = tx.voucher_serial) AS claims,
-           (SELECT COUNT(*) FROM course_sections s WHERE s.course_serial = tx.c_serial) AS sections,
-           (SELECT COUNT(*) FROM course_contents cc WHERE cc.course_serial = tx.c_serial) AS contents
-    FROM tx
-    LEFT JOIN e ON e.user_serial = tx.user_serial AND e.course_serial = tx.course_serial
-    LEFT JOIN true_time tt ON tt.user_serial = tx.user_serial AND tt.course_serial = tx.course_serial
+factors AS (
+    SELECT s.transaction_id, f.is_accomplished,
+           CASE WHEN f.e IS NOT NULL THEN a.seconds END AS true_seconds,
+           f.e * greatest(1, coalesce(cl.n, 0)) * greatest(1, coalesce(sc.n, 0)) * greatest(1, coalesce(ci.n, 0))
+               AS factor
+    FROM settled s
+    LEFT JOIN users usr ON usr.serial = s.user_serial
+    LEFT JOIN courses crs ON crs.serial = s.course_serial
+    LEFT JOIN flag_counts f ON f.user_serial = s.user_serial AND f.course_serial = s.course_serial
+    LEFT JOIN pair_activity a ON a.user_serial = s.user_serial AND a.course_serial = s.course_serial
+    LEFT JOIN claim_counts cl ON cl.user_serial = usr.serial AND cl.voucher_serial = s.voucher_serial
+    LEFT JOIN section_counts sc ON sc.course_serial = crs.serial
+    LEFT JOIN content_info ci ON ci.course_serial = crs.serial
 )
 SELECT CAST(transaction_id AS BIGINT) AS transaction_id, CAST(is_accomplished AS INTEGER) AS is_accomplished,
-       CAST(true_seconds AS BIGINT) AS true_seconds,
-       CAST(CASE WHEN e > 0 THEN e * greatest(1, claims) * greatest(1, sections) * greatest(1, contents) END
-            AS BIGINT) AS factor,
-       CAST(true_seconds * CASE WHEN e > 0 THEN e * greatest(1, claims) * greatest(1, sections)
-            * greatest(1, contents) END AS DOUBLE) AS ledger_duration
-FROM rows"""
+       CAST(true_seconds AS BIGINT) AS true_seconds, CAST(factor AS BIGINT) AS factor,
+       CAST(true_seconds * factor AS DOUBLE) AS ledger_duration
+FROM factors"""
