@@ -39,3 +39,35 @@ def ordinal(df: DataFrame, column: str, name: str = "ordinal", partitions: int |
     result = tagged.join(F.broadcast(offsets), "_part", "left")
     position = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("int")
     return result.select(*df.columns, position.alias(name))
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    A plain exact percentile keeps every value of a group in one buffer, which a hot
+    group cannot afford. Here a quantile sketch first brackets the middle: its rank error
+    is at most n / ``accuracy``, so the values ranked in [n/2 - 2n/accuracy,
+    n/2 + 2n/accuracy] are guaranteed to lie between the two bracket values. Rows below
+    the bracket are only counted; rows inside it are counted per distinct value, and a
+    running count over those (at most about 4n/accuracy) values finds the middle ranks
+    exactly, however many rows share one value. The result has ``keys`` and ``median``.
+    """
+    eps = 2.0 / accuracy
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    sketch = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"))
+    bounds = sketch.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    tagged = rows.join(bounds, keys)
+    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))) \
+        .groupBy(*keys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c")).join(below, keys)
+    running = F.col("_below") + F.sum("_c").over(
+        Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = inside.withColumn("_upto", running)
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    picked = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_upto") >= k1, F.col("_v"))).cast("double").alias("_a"),
+        F.min(F.when(F.col("_upto") >= k2, F.col("_v"))).cast("double").alias("_z"))
+    return picked.select(*keys, (F.col("_a") + (F.col("_z") - F.col("_a")) / 2).alias("median"))

@@ -68,3 +68,26 @@ def test_plans_stay_in_the_jvm_without_products(spark, table_dir, name):
 def test_top_k_plans_as_take_ordered(spark, table_dir, name):
     df = getattr(pg, name)(spark, table_dir)
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_exact_median_on_groups_larger_than_the_sketch(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from learnledger.operators.ranking import exact_median
+
+    df = spark.range(20_001).select((F.col("id") % 2).alias("g"),
+                                    (F.xxhash64("id") % 100_000).alias("v"))
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=10).collect()}
+    values = {g: np.array([r.v for r in df.where(F.col("g") == g).collect()]) for g in (0, 1)}
+    assert got == {g: float(np.median(v)) for g, v in values.items()}
+
+
+def test_exact_median_with_heavy_ties(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from learnledger.operators.ranking import exact_median
+
+    df = spark.range(10_000).select(F.lit(1).alias("g"),
+                                    F.when(F.col("id") % 10 < 7, F.lit(500)).otherwise(F.col("id")).alias("v"))
+    got = exact_median(df, ["g"], "v", accuracy=10).collect()[0].median
+    assert got == float(np.median([r.v for r in df.collect()]))
