@@ -27,27 +27,22 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
 
     Adaptive execution cannot split a skewed partition of a full outer join, and a NULL
     or blank e-mail (or a shared demo account) can hold a large share of both sides. The
-    join is therefore written as its three disjoint parts: the inner join (matched
-    pairs), left rows without a partner and right rows without a partner. All three
-    read the same two shuffles, and adaptive execution splits a skewed partition of an
-    inner or anti join across tasks at run time, so no hot key lands in one task.
-    The NULL-matching key is spelled as (key IS NULL, coalesce(key, '')) so it is a
-    plain equi-join on non-null columns.
+    join is therefore written as two joins adaptive execution can split at run time: a
+    left outer join (every pair, plus left rows without a partner) and a left anti join
+    for right rows without a partner. The NULL-matching key is spelled as
+    (key IS NULL, coalesce(key, '')) so both are plain equi-joins on non-null columns.
     """
     lcols = list(left.columns)
     rcols = [c for c in right.columns if c != key]
     lk = null_safe_key(left, key)
-    rk = null_safe_key(right.withColumnRenamed(key, "_rkey"), "_rkey")
+    rk = null_safe_key(right.withColumnRenamed(key, "_rkey"), "_rkey").withColumn("_in_right", F.lit(True))
     keys = ["_kn", "_kv"]
-    pairs = lk.join(rk, keys, "inner").select(
+    left_rows = lk.join(rk, keys, "left").select(
         *[F.col(c) for c in lcols], *[F.col(c) for c in rcols],
-        F.lit(True).alias("_in_left"), F.lit(True).alias("_in_right"))
-    left_only = lk.join(rk.select(*keys), keys, "left_anti").select(
-        *[F.col(c) for c in lcols], *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols],
-        F.lit(True).alias("_in_left"), F.lit(False).alias("_in_right"))
+        F.lit(True).alias("_in_left"), F.coalesce(F.col("_in_right"), F.lit(False)).alias("_in_right"))
     right_only = rk.join(lk.select(*keys), keys, "left_anti").select(
         *[F.col("_rkey").alias(c) if c == key else F.lit(None).cast(left.schema[c].dataType).alias(c)
           for c in lcols],
         *[F.col(c) for c in rcols],
         F.lit(False).alias("_in_left"), F.lit(True).alias("_in_right"))
-    return pairs.unionByName(left_only).unionByName(right_only)
+    return left_rows.unionByName(right_only)

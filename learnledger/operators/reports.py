@@ -173,15 +173,12 @@ def learners_by(filtered: DataFrame, key: str) -> DataFrame:
 
 
 def learners_by_key(filtered: DataFrame) -> DataFrame:
-    """Distinct learners per title, per category and per region, all values."""
-    parts = []
-    for dimension, column in (("title", "title"), ("category", "category_name"), ("region", "region")):
-        parts.append(learners_by(filtered, column).select(
-            F.lit(dimension).alias("dimension"), F.col(column).alias("value"), "learners"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Distinct learners per title, per category and per region, all values, in one pass."""
+    dims = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value"))
+                     for d, c in (("title", "title"), ("category", "category_name"), ("region", "region"))])
+    pairs = filtered.select("email", F.explode(dims).alias("_d")).select("_d.dimension", "_d.value", "email")
+    return pairs.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(
+        F.count_distinct("email").alias("learners"))
 
 
 def top_titles(filtered: DataFrame, k: int = 10) -> DataFrame:
@@ -243,12 +240,11 @@ def progress_detail(filtered: DataFrame) -> DataFrame:
 
 
 def filter_options(combined: DataFrame) -> DataFrame:
-    """Sorted distinct non-null regions and categories of the unfiltered combined table."""
-    regions = combined.where(F.col("region").isNotNull()).select(
-        F.lit("region").alias("field"), F.col("region").alias("value")).distinct()
-    categories = combined.where(F.col("category_name").isNotNull()).select(
-        F.lit("category").alias("field"), F.col("category_name").alias("value")).distinct()
-    return regions.unionByName(categories).orderBy("field", "value")
+    """Sorted distinct non-null regions and categories of the unfiltered combined table, in one pass."""
+    dims = F.array(F.struct(F.lit("region").alias("field"), F.col("region").alias("value")),
+                   F.struct(F.lit("category").alias("field"), F.col("category_name").alias("value")))
+    options = combined.select(F.explode(dims).alias("_d")).select("_d.field", "_d.value")
+    return options.where(F.col("value").isNotNull()).distinct().orderBy("field", "value")
 
 
 # ---------------------------------------------------------------- people and groups
