@@ -19,10 +19,12 @@ from learnledger.sources.tables import Sources
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The twelve source tables of ``source_dir``, read lazily with their declared schemas."""
     return Sources.from_dir(spark, source_dir)
 
 
 def ledger_of(spark: SparkSession, source_dir: str, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """The enrollment ledger over the sources, as a lazy plan."""
     return led.enrollment_ledger(sources(spark, source_dir), programme)
 
 
@@ -41,6 +43,7 @@ def combined_of(spark: SparkSession, source_dir: str, programme: Programme = DEF
 
 def filtered_of(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                 programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """The combined table restricted by the report filters."""
     return flt.apply_filters(combined_of(spark, source_dir, programme), filters)
 
 
@@ -63,112 +66,138 @@ def combined_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filtered_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combined table under the default report filters (purchases from 2024-01-01 to 2026-12-31, undated rows kept)."""
     return filtered_of(spark, source_dir)
 
 
 def name_search(spark: SparkSession, source_dir: str, pattern: str = "ka") -> DataFrame:
+    """Combined-table rows whose learner name contains a match of ``pattern`` (a case-insensitive regular expression)."""
     return flt.name_search(combined_of(spark, source_dir), pattern)
 
 
 def settled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases whose payment completed: status exactly SUCCEEDED with an invoice."""
     return led.settled_transactions(sources(spark, source_dir)["transactions"])
 
 
 def sponsored_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled purchases paid with one of the programme's voucher codes, with the code."""
     src = sources(spark, source_dir)
     return led.sponsored_transactions(src["transactions"], src["vouchers"]).select(
         "serial", "created_at", "user_serial", "course_serial", "voucher_serial", "code")
 
 
 def roster_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee roster with cleaned e-mails and without staff accounts, ready for matching."""
     return ros.roster_clean(sources(spark, source_dir)["roster"])
 
 
 def roster_reconciliation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the ledger and the roster matched: paired, ledger-only, roster-only, NULL and blank e-mail rows."""
     src = sources(spark, source_dir)
     return ros.reconciliation_counts(led.enrollment_ledger(src), src["roster"])
 
 
 def duration_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ledger row, the true learning seconds, the repetition factor and the inflated duration the ledger reports."""
     return led.duration_fanout_audit(sources(spark, source_dir))
 
 
 # ---------------------------------------------------------------- headline reports
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight headline figures in one row; spend ignores the filters, everything else reads the filtered view."""
     return rep.kpi_summary(combined_of(spark, source_dir), DEFAULT_FILTERS)
 
 
 def kpi_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline figures formatted for display: rupiah amounts, percentages and hours."""
     return rep.kpi_labels(kpi_summary(spark, source_dir))
 
 
 def spend_trend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List-price spend per Monday-to-Sunday week of purchase with a compact label."""
     return rep.spend_trend(filtered_of(spark, source_dir), "week")
 
 
 def spend_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List-price spend per calendar month of purchase with a compact label."""
     return rep.spend_trend(filtered_of(spark, source_dir), "month")
 
 
 def region_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flagship report: the 20 largest regions with employees, enrolled and completing people and adoption."""
     return rep.region_adoption(filtered_of(spark, source_dir))
 
 
 def top_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten course titles with the most distinct learners."""
     return rep.top_titles(filtered_of(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten course categories with the most distinct learners."""
     return rep.top_categories(filtered_of(spark, source_dir))
 
 
 def titles_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every title with learners, mean list price and spend, by spend; ``ordinal`` is the title's alphabetical position."""
     return rep.titles_by_spend(filtered_of(spark, source_dir))
 
 
 def top_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten (name, region) groups with the most completed course rows."""
     return rep.top_learners(filtered_of(spark, source_dir))
 
 
 def progress_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who is taking which course, where they work, its status and the last update."""
     return rep.progress_detail(filtered_of(spark, source_dir))
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The values the region and category pickers offer."""
     return rep.filter_options(combined_of(spark, source_dir))
 
 
 def learners_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct learners per title, category and region, without a limit."""
     return rep.learners_by_key(filtered_of(spark, source_dir))
 
 
 # ---------------------------------------------------------------- unfiltered analyses
 
 def learner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One line per enrolled person: purchases, completions, mean progress, hours, spend and last activity."""
     return rep.learner_scorecard(combined_of(spark, source_dir))
 
 
 def work_unit_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees, enrolled and completing people and adoption for every work unit."""
     return rep.work_unit_adoption(combined_of(spark, source_dir))
 
 
 def region_category_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learners, purchases and completers for every region and category pair."""
     return rep.region_category_matrix(combined_of(spark, source_dir))
 
 
 def region_monthly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolled and completing people and spend per region and month of purchase."""
     return rep.region_monthly_funnel(combined_of(spark, source_dir))
 
 
 def learners_off_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People who bought sponsored courses but match no roster row, with purchases and spend."""
     src = sources(spark, source_dir)
     return rep.learners_off_roster(led.enrollment_ledger(src), src["roster"])
 
 
 def cumulative_budget_burn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily spend with its running total and the budget left."""
     return rep.cumulative_budget_burn(combined_of(spark, source_dir))
 
 
 def budget_exhaustion_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first day the running spend reached the budget, and the total spend."""
     return rep.budget_exhaustion_date(cumulative_budget_burn(spark, source_dir))
