@@ -10,7 +10,6 @@ from learnledger.operators.activity import latest_progress
 from learnledger.schemas import SOURCE_SCHEMAS
 from learnledger.session import work_path
 from learnledger.sources import store
-from learnledger.sources.tables import source_path
 from learnledger.streaming.feeds import feed, run_to_end
 
 KEY = ["user_serial", "course_serial", "course_content_serial"]
@@ -138,10 +137,27 @@ def late_progress(rows: DataFrame, lateness_hours: float = 24.0, chunk_rows: int
         "serial", "updated_at", "seen_max", (gap.cast("double") / F.lit(3_600_000_000.0)).alias("lateness_hours"))
 
 
+def file_ordered(rows: DataFrame) -> DataFrame:
+    """Add ``_pos``: position in delivery order, files by name and rows by their index in the file.
+
+    Files are ranked through the small table of distinct file names; the position packs
+    (file rank, row index) into one long, which orders exactly like the pair.
+    """
+    files = rows.select("_file").distinct()
+    ranked = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_rank"))
+    return rows.join(F.broadcast(ranked), "_file").withColumn(
+        "_pos", F.shiftleft(F.col("_rank").cast("long"), 40) + F.col("_row"))
+
+
 def stream_late_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Progress rows delivered more than a day later than rows already seen, in file order."""
+    """Progress rows delivered more than a day later than rows already seen, in delivery order.
+
+    Delivery order is the order of the feed's files by name and of rows within each file.
+    """
     rows = (
-        spark.read.schema(SOURCE_SCHEMAS["course_user_progress"]).parquet(source_path(source_dir, "course_user_progress"))
-        .select("serial", "updated_at", F.col("_metadata.row_index").alias("_pos"))
+        spark.read.schema(SOURCE_SCHEMAS["course_user_progress"])
+        .option("pathGlobFilter", "course_user_progress*.parquet").parquet(source_dir)
+        .select("serial", "updated_at", F.col("_metadata.file_name").alias("_file"),
+                F.col("_metadata.row_index").alias("_row"))
     )
-    return late_progress(rows)
+    return late_progress(file_ordered(rows))

@@ -90,3 +90,21 @@ def test_progress_table_compacts_deltas(spark, table_dir, monkeypatch):
     from learnledger.sources import store
     assert store.latest(spark, os.path.join(work, "current", "base")) is not None
     compare(latest, streams_sql.STREAM_PROGRESS_LATEST_SQL, table_dir)
+
+
+def test_late_rows_across_delivery_files(spark, table_dir):
+    import pandas as pd
+
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    for part in range(3):
+        _deliver(table_dir, feed_dir, "course_user_progress", 3, part)
+    rows = pd.concat([pq.read_table(os.path.join(feed_dir, f"course_user_progress-{p}.parquet"),
+                                    columns=["serial", "updated_at"]).to_pandas() for p in range(3)],
+                     ignore_index=True)
+    seen = rows["updated_at"].cummax().shift(1)
+    gap_us = (seen - rows["updated_at"]).dt.total_seconds().mul(1_000_000).round()
+    late = gap_us > 24 * 3600 * 1_000_000
+    expected = sorted(zip(rows["serial"][late], gap_us[late].astype("int64")))
+    got = sorted((r.serial, round(r.lateness_hours * 3_600_000_000))
+                 for r in sp.stream_late_progress(spark, feed_dir).collect())
+    assert got == expected
