@@ -58,23 +58,39 @@ def budget_alerts(purchases: DataFrame, budget: int, thresholds: tuple[float, ..
     """For each threshold share of the budget reached, the purchase at which spend crossed it.
 
     Purchases are ordered by (created_at, serial) and priced at list price (NULL as 0).
-    The running total is found in two steps so that no global ordering is needed:
-    per-day totals give the spend before each day (a window over the calendar), which
-    identifies the day on which each threshold is crossed; only those days' purchases
-    are then ordered, each in its own window partition.
+    The running total is found without a global ordering, by narrowing in steps: day
+    totals (a window over the calendar) give the spend before each day and so the day
+    on which each threshold is crossed; hour totals of those days give the crossing
+    hour; only the purchases of that hour are then ordered, one window per threshold.
     """
-    priced = purchases.select("day", "serial", "created_at", F.coalesce("price", F.lit(0)).alias("price"))
+    priced = purchases.select(
+        F.to_date("created_at").alias("day"), F.hour("created_at").alias("hour"),
+        "serial", "created_at", F.coalesce("price", F.lit(0)).alias("price"))
+    targets = F.array(*[F.lit(float(t)) for t in thresholds])
+
+    def crosses(before: str, amount: str):
+        return F.filter(targets, lambda t: (F.col(before) < t * budget) & (F.col(before) + F.col(amount) >= t * budget))
+
     daily = priced.groupBy("day").agg(F.sum("price").alias("day_spend"))
-    before = F.coalesce(F.sum("day_spend").over(
+    day_before = F.coalesce(F.sum("day_spend").over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    days = daily.select("day", "day_spend", before.alias("before"))
-    targets = F.array(*[F.lit(float(t)) for t in thresholds])
-    crossed = F.filter(targets, lambda t: (F.col("before") < t * budget)
-                       & (F.col("before") + F.col("day_spend") >= t * budget))
-    crossing_days = days.select("day", "before", F.explode(crossed).alias("threshold"))
-    rows = priced.join(crossing_days, "day")
+    days = daily.select("day", "day_spend", day_before.alias("before"))
+    crossing_days = days.select("day", "before", F.explode(crosses("before", "day_spend")).alias("threshold"))
+
+    hourly = priced.join(crossing_days.select("day").distinct(), "day", "left_semi") \
+        .groupBy("day", "hour").agg(F.sum("price").alias("hour_spend"))
+    within_day = Window.partitionBy("threshold", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hourly.join(crossing_days, "day").select(
+        "threshold", "day", "hour", "hour_spend",
+        (F.col("before") + F.coalesce(F.sum("hour_spend").over(within_day), F.lit(0))).alias("hour_before"))
+    crossing_hours = hours.where(
+        (F.col("hour_before") < F.col("threshold") * budget)
+        & (F.col("hour_before") + F.col("hour_spend") >= F.col("threshold") * budget)
+    ).select("threshold", "day", "hour", "hour_before")
+
+    rows = priced.join(crossing_hours, ["day", "hour"])
     order = Window.partitionBy("threshold").orderBy("created_at", "serial")
-    running = F.col("before") + F.sum("price").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    running = F.col("hour_before") + F.sum("price").over(order.rowsBetween(Window.unboundedPreceding, 0))
     reached = rows.withColumn("cumulative_spend", running).where(
         F.col("cumulative_spend") >= F.col("threshold") * budget)
     first = reached.groupBy("threshold").agg(
