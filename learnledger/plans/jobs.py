@@ -284,7 +284,11 @@ def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir:
             ledger = led.enrollment_ledger(src, programme)
         else:
             previous = spark.read.parquet(f"{current.path}/fingerprints")
-            ledger = merge_ledger(stored, src, changed_transactions(src, since, previous, prints), programme)
+            # Purchases that vanished from the source lose their rows as well.
+            gone = stored.select("transaction_id").distinct().join(
+                src["transactions"].select(F.col("serial").alias("transaction_id")), "transaction_id", "left_anti")
+            changed = changed_transactions(src, since, previous, prints).unionByName(gone).distinct()
+            ledger = merge_ledger(stored, src, changed, programme)
     path = store.write_version(ledger, state_dir, vid, "data")
     store.write_version(marks.coalesce(1), state_dir, vid, "marks")
     store.write_version(prints, state_dir, vid, "fingerprints")

@@ -80,6 +80,8 @@ def _old_and_new(untimed: bool = False):
         # Budi changed the e-mail of his account and the SQL course got a new price; neither table has change times.
         new["users"] = [(r[0], r[1], r[2], "budi.new@corp.example", r[4]) if r[0] == 2 else r for r in new["users"]]
         new["courses"] = [(r[0], r[1], r[2], 175000, r[4]) if r[0] == 10 else r for r in new["courses"]]
+        # Purchase 104 was deleted from the export.
+        new["transactions"] = [r for r in new["transactions"] if r[0] != 104]
     # Purchase 100 was refunded after the cut-off and must disappear.
     new["transactions"] = [
         (r[0], r[1], r[2], r[3], r[4], "REFUNDED", r[6], None, ts("2025-02-04 10:00")) if r[0] == 100 else r
