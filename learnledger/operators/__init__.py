@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators of the programme analytics."""

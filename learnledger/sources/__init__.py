@@ -1,0 +1 @@
+"""Reading, validating and storing tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the purchase and progress feeds."""
