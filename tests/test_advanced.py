@@ -107,3 +107,18 @@ def test_audit_sample_is_reproducible(spark, table_dir):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     c = adv.ledger_audit_sample(spark, table_dir, rate=0.2, seed=6)
     assert sorted(map(tuple, a.collect())) != sorted(map(tuple, c.collect()))
+
+
+def test_audit_sample_shares_per_region(spark, table_dir):
+    from pyspark.sql import functions as F
+    from learnledger.plans import programme as pg
+
+    rate = 0.2
+    purchases = pg.combined_of(spark, table_dir).where("transaction_id IS NOT NULL AND region IS NOT NULL") \
+        .groupBy("region").agg(F.count_distinct("transaction_id").alias("n"))
+    drawn = adv.ledger_audit_sample(spark, table_dir, rate=rate, seed=17).groupBy("region") \
+        .agg(F.count_distinct("transaction_id").alias("k"))
+    for r in purchases.join(drawn, "region", "left").fillna(0, subset=["k"]).collect():
+        if r.n >= 30:
+            se = (rate * (1 - rate) / r.n) ** 0.5
+            assert abs(r.k / r.n - rate) <= 3 * se, (r.region, r.n, r.k)
