@@ -67,19 +67,22 @@ def required_columns(name: str) -> tuple[str, ...]:
     return ("email",) if name == "roster" else tuple(SOURCE_SCHEMAS[name].fieldNames())
 
 
-def source_validation(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table as read: rows, repeated rows (all columns, NULL = NULL, NaN = NaN), rows with a
+def source_validation(tables: dict[str, DataFrame], stored: dict[str, T.StructType] | None = None) -> DataFrame:
+    """Per table: rows, repeated rows (all columns, NULL = NULL, NaN = NaN), rows with a
     NULL first column, and whether every required column is present with a compatible type.
 
-    Fails when the users table or the roster lacks an email column, since nothing can be
-    matched without it.
+    ``tables`` are the sources as read (with their declared schemas); ``stored`` gives
+    the schemas the files actually carry, which decide ``required_ok`` (by default the
+    schemas of ``tables``). Fails when the users table or the roster lacks an email
+    column, since nothing can be matched without it.
     """
+    stored = stored or {name: df.schema for name, df in tables.items()}
     for name in ("users", "roster"):
-        if name in tables and "email" not in tables[name].columns:
+        if name in stored and "email" not in stored[name].fieldNames():
             raise ValueError(f"{name} has no email column")
     parts = []
     for name, df in tables.items():
-        required_ok = not check_columns(name, df.schema, required_columns(name))
+        required_ok = not check_columns(name, stored[name], required_columns(name))
         first = df.columns[0]
         distinct_rows = _nan_safe(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(distinct_rows.agg(

@@ -15,7 +15,7 @@ from learnledger.operators import roster as ros
 from learnledger.plans.programme import ledger_of, sources, store
 from learnledger.schemas import SOURCE_SCHEMAS
 from learnledger.session import work_path
-from learnledger.sources.tables import SourceError
+from learnledger.sources.tables import read_raw, source_path
 
 
 def quiz_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,14 +170,10 @@ def duplicate_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every source as read, setting redelivered progress rows aside in the work folder."""
-    tables = {}
-    for name, schema in SOURCE_SCHEMAS.items():
-        path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        try:
-            tables[name] = spark.read.parquet(path)
-        except Exception as exc:  # the reader raises several exception types
-            raise SourceError(f"cannot read {path}: {exc}") from exc
-    report = qual.source_validation(tables)
+    stored = {name: read_raw(spark, source_dir, name).schema for name in SOURCE_SCHEMAS}
+    declared = {name: spark.read.schema(schema).parquet(source_path(source_dir, name))
+                for name, schema in SOURCE_SCHEMAS.items()}
+    report = qual.source_validation(declared, stored)
     progress = sources(spark, source_dir)["course_user_progress"]
     qual.redelivered_progress(progress).write.mode("overwrite").parquet(
         work_path(spark, "quarantine", "redelivered_progress", unique=True))
