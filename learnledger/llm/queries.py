@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from learnledger.llm.byte_bpe import decode_tokens, encode_texts
 from learnledger.llm.decontamination import benchmark_overlaps
 from learnledger.llm.near_duplicates import near_duplicate_groups
+from learnledger.llm.quality import fit_quality, quality_score
+from learnledger.llm.secrets import BASE_RULES, find_secrets
+from learnledger.llm.sharding import assign_shards, rendezvous_shard
 from learnledger.sources.tables import source_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -28,6 +31,11 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+SHARDS = 8
+HOLD_OUT_FOLDS = 5
+GOOD_SCORE = 0.3
+
+
 def _hex64(value: str) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
@@ -52,3 +60,38 @@ def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str |
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard and slot of every document, and the shard it would have with one more shard."""
+    docs = read_table(spark, source_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return assign_shards(docs, "doc_id", [1.0] * SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of each basic kind of secret in every document, and the spans of all kinds."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    base = [rule.kind for rule in BASE_RULES]
+    found = find_secrets(docs).select("doc_id", "secrets")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document by a network fitted to four fifths of the labels."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_FOLDS == 0, F.lit(False))
+    net = fit_quality(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), quality_score(net, F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
