@@ -12,7 +12,7 @@ import base64
 import heapq
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,10 @@ from learnledger.llm.arrow import replaced, small_batches
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_RANK = np.int32(2**31 - 1)
-MATRIX_CELLS = 1 << 20
+MATRIX_CELLS = 1 << 18
 LONGEST_ROW = 512
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 200_000
+PART_BYTES = 2 << 20
 SEGMENT_CHARS = 1 << 20
 
 # A single space between two other characters always starts a piece, so a text can be cut there.
@@ -87,9 +88,6 @@ class ByteBpe:
         self.ranks = ranks
         self.split = regex.compile(pattern)
         self.bytes_to_id = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
-                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.pairs = PairTable(*np.array(pairs or [(-2, -2, 0)], dtype=np.int32).T)
         by_id = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             by_id[rank] = token
@@ -98,6 +96,14 @@ class ByteBpe:
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairTable:
+        """Ranks of all pairs of tokens whose bytes together are a token; only encoding needs them."""
+        ranks = self.ranks
+        pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        return PairTable(*np.array(pairs or [(-2, -2, 0)], dtype=np.int32).T)
+
     def _merge_rows(self, rows: np.ndarray) -> list[bytes]:
         """The ids of every row of a matrix of byte tokens, padded with -1, once nothing merges."""
         done = [b""] * len(rows)
@@ -243,7 +249,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(ranks.value, pattern)
-        for part in small_batches(batches, text_col):
+        for part in small_batches(batches, text_col, PART_BYTES):
             texts = [t or "" for t in part.column(text_col).to_pylist()]
             ids = bpe.encode(texts) if len(texts) > 1 else [bpe.encode_long(texts[0])]
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
@@ -260,7 +266,7 @@ def decode_tokens(df: DataFrame, ranks_path: str, ids_col: str = "token_ids", by
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(ranks.value, SPLIT_PATTERN)
-        for part in small_batches(batches, ids_col):
+        for part in small_batches(batches, ids_col, PART_BYTES):
             column = part.column(ids_col)
             texts = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in column]
             yield replaced(part, schema.names, bytes_col, pa.array(texts, pa.binary()))

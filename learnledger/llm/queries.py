@@ -17,6 +17,8 @@ from learnledger.llm.near_duplicates import near_duplicate_groups
 from learnledger.llm.quality import fit_quality, quality_score
 from learnledger.llm.secrets import BASE_RULES, find_secrets
 from learnledger.llm.sharding import assign_shards, rendezvous_shard
+from learnledger.llm.warc import read_archives, write_archives
+from learnledger.session import work_path
 from learnledger.sources.tables import source_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -40,6 +42,16 @@ def _hex64(value: str) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every page to archives in the shared folder and list the records read back from them."""
+    path = work_path(spark, "archives", unique=True)
+    write_archives(read_table(spark, source_dir, "pages"), path)
+    page = F.element_at(F.split("record_id", ":"), -1).cast("long")
+    return read_archives(spark, path).where("problem is null").select(
+        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.element_at(F.split("refers_to", ":"), -1).cast("long").alias("refers_to"))
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of documents it belongs to."""
     groups = near_duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_distance=2)
