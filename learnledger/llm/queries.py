@@ -15,8 +15,10 @@ from learnledger.llm.byte_bpe import decode_tokens, encode_texts
 from learnledger.llm.decontamination import benchmark_overlaps
 from learnledger.llm.near_duplicates import near_duplicate_groups
 from learnledger.llm.quality import fit_quality, quality_score
+from learnledger.llm.repeated_passages import remove_repeated_passages
 from learnledger.llm.secrets import BASE_RULES, find_secrets
 from learnledger.llm.sharding import assign_shards, rendezvous_shard
+from learnledger.llm.vector_search import scaled_vectors, top_k
 from learnledger.llm.warc import read_archives, write_archives
 from learnledger.session import work_path
 from learnledger.sources.tables import source_path
@@ -34,6 +36,7 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 
 SHARDS = 8
+QUERY_EVERY = 100
 HOLD_OUT_FOLDS = 5
 GOOD_SCORE = 0.3
 
@@ -58,6 +61,18 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", _hex64("fingerprint").alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = scaled_vectors(read_table(spark, source_dir, "embeddings"), "embedding").select("vec_id", "vector")
+    return top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), k=10)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document, how many were removed as repeats, and a digest of the rest."""
+    kept = remove_repeated_passages(read_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain a passage of a benchmark item, with the item and the share of equal words."""
     return benchmark_overlaps(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
