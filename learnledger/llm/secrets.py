@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ def mask_secrets(df: DataFrame, text_col: str = "text", rules: Sequence[Rule] =
     rules = tuple(rules)
 
     @F.pandas_udf("string")
-    def clean(batches: Iterator) -> Iterator:
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scanner = Scanner(rules)
         for texts in batches:
             known = texts.fillna("").tolist()
