@@ -6,10 +6,8 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnledger.llm.arrow import replaced, small_batches
@@ -111,14 +109,14 @@ def find_secrets(df: DataFrame, text_col: str = "text", spans_col: str = "secret
 
 def mask_secrets(df: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
     """The rows with every secret in ``text_col`` replaced by ``mask``. Null texts stay null."""
-    rules = tuple(rules)
+    rules, schema = tuple(rules), df.schema
 
-    @F.pandas_udf("string")
-    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(rules)
-        for texts in batches:
-            known = texts.fillna("").tolist()
-            new = [masked(t, s, mask) for t, s in zip(known, scanner.spans(known))]
-            yield texts.where(texts.isna(), new)
+        for part in small_batches(batches, text_col):
+            texts = part.column(text_col).to_pylist()
+            spans = scanner.spans([t or "" for t in texts])
+            new = [t and masked(t, s, mask) for t, s in zip(texts, spans)]
+            yield replaced(part, schema.names, text_col, pa.array(new, pa.string()))
 
-    return df.withColumn(text_col, clean(text_col))
+    return df.mapInArrow(clean, schema)

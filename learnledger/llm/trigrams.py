@@ -16,6 +16,7 @@ MAX_ALTERNATIVES = 64
 MAX_SET = 4
 # Stands for characters that are not known; it is never part of a trigram.
 GAP = "\0"
+BLOCK = 1 << 20
 
 Query = list[frozenset[bytes]]
 
@@ -23,8 +24,10 @@ Query = list[frozenset[bytes]]
 def _repeat(low: int, high: int, inner: list[str]) -> list[str]:
     if low == 0:
         return ["", *inner] if high == 1 else [GAP]
-    found = _joined([inner] * min(low, 3))
-    return found if low == high <= 3 else [text + GAP + text for text in inner] if low == 1 else [text + GAP for text in found]
+    if low == high <= 3:
+        return _joined([inner] * low)
+    # The first and the last repeat, with anything between them; a single one has the same trigrams.
+    return _joined([inner, [GAP], inner])
 
 
 def _joined(parts: list[list[str]]) -> list[str]:
@@ -84,14 +87,21 @@ class TrigramIndex:
         raw = [t.encode("utf-8", "surrogatepass").lower() for t in texts]
         # Two zero bytes between texts keep trigrams from spanning them.
         joined = np.frombuffer(b"\0\0".join(raw) + b"\0\0", dtype=np.uint8)
-        codes = joined[:-2].astype(np.uint32) << 8
-        codes |= joined[1:-1]
-        codes <<= 8
-        codes |= joined[2:]
-        numbers = self.number[codes]
-        at = np.flatnonzero(numbers)
+        places, found = [], []
+        for begin in range(0, len(joined) - 2, BLOCK):
+            part = joined[begin:begin + BLOCK + 2]
+            codes = part[:-2].astype(np.uint32) << 8
+            codes |= part[1:-1]
+            codes <<= 8
+            codes |= part[2:]
+            numbers = self.number[codes]
+            at = np.flatnonzero(numbers)
+            places.append(at + begin)
+            found.append(numbers[at])
+        at = np.concatenate([np.empty(0, np.int64), *places])
+        numbers = np.concatenate([np.empty(0, np.int64), *found])
         owner = np.searchsorted(np.cumsum([len(r) + 2 for r in raw]), at, side="right")
-        pairs = np.unique(numbers[at].astype(np.int64) * len(texts) + owner)
+        pairs = np.unique(numbers.astype(np.int64) * len(texts) + owner)
         which, owner = pairs // max(1, len(texts)), pairs % max(1, len(texts))
         bounds = np.searchsorted(which, np.arange(1, len(self.trigrams) + 2))
         return {t: owner[bounds[i]:bounds[i + 1]] for t, i in self.trigrams.items()}

@@ -109,7 +109,9 @@ def _parse(data: bytes) -> tuple[dict | None, int, str]:
         return None, 0, "unfinished header"
     head = {}
     for line in data[:head_end].split(b"\r\n")[1:]:
-        name, _, value = line.partition(b":")
+        name, colon, value = line.partition(b":")
+        if not colon and not line.startswith((b" ", b"\t")):
+            return None, 0, "broken header line"
         head[name.strip().lower()] = value.strip().decode("utf-8", "replace")
     if not head.get(b"content-length", "").isdigit():
         return None, 0, "no content length"
