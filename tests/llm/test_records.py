@@ -97,7 +97,7 @@ def test_the_bloom_filter_passes_every_listed_url_and_few_others(spark):
 
 def test_shards_are_weighted_stable_and_gapless(spark):
     rows = spark.range(8000).select("id", F.lit(1).alias("slot"), F.lit("x").alias("_of_"))
-    odd = spark.createDataFrame([(None, 1, "x"), (None, 1, "x"), (5, 1, "x")], rows.schema)
+    odd = spark.createDataFrame([(None, 1, "x"), (None, 1, "x"), (5, 1, "x")], "id long, slot int, _of_ string")
     placed = sharding.assign_shards(rows.unionByName(odd), "id", [1, 2, 1, 0]).toPandas()
     counts = placed.groupby("shard").size()
     assert counts.sum() == 8003 and set(counts.index) == {0, 1, 2} and abs(counts[1] - 4000) < 200
