@@ -43,7 +43,7 @@ def content_matches(title: Column | str, word: str) -> Column:
 def phone_digits(c: Column | str) -> Column:
     """Digits of a phone number, with a leading country code '62' written as '0'."""
     digits = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"[^0-9]", "")
-    return F.when(digits.startswith("62"), F.concat(F.lit("0"), F.substring(digits, 3, 1 << 20))).otherwise(digits)
+    return F.regexp_replace(digits, "^62", "0")
 
 
 def completion_status(flag: Column | str) -> Column:

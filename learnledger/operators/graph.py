@@ -33,22 +33,26 @@ def identity_keys(users: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def identity_clusters(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """One row per account: its cluster (smallest serial of the component) and the cluster size."""
+def identity_clusters(users: DataFrame) -> DataFrame:
+    """One row per account: its cluster (smallest serial of the component) and the cluster size.
+
+    After taking the smallest label in reach, every account takes the label of the account its
+    label names, so labels travel twice as far each round and long chains take few rounds.
+    """
     edges = identity_keys(users).cache()
     labels = users.select(F.col("serial").alias("user_serial"), F.col("serial").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         key_labels = edges.join(labels, "user_serial").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = edges.join(key_labels, "key").groupBy("user_serial").agg(F.min("key_label").alias("reached"))
-        updated = labels.join(reached, "user_serial", "left").select(
-            "user_serial", F.least("label", F.coalesce("reached", "label")).alias("label"),
-            (F.coalesce("reached", "label") < F.col("label")).alias("changed"))
-        updated = updated.checkpoint()
+        lower = labels.join(reached, "user_serial", "left").select(
+            "user_serial", F.col("label").alias("before"), F.coalesce("reached", "label").alias("label")).checkpoint()
+        named = lower.select(F.col("user_serial").alias("label"), F.col("label").alias("further"))
+        updated = lower.join(named, "label", "left").select(
+            "user_serial", F.least("label", F.coalesce("further", "label")).alias("label"), "before")
+        updated = updated.withColumn("changed", F.col("label") < F.col("before")).checkpoint()
         labels = updated.select("user_serial", "label")
         if updated.where("changed").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

@@ -63,12 +63,13 @@ def sponsored_transactions(transactions: DataFrame, vouchers: DataFrame,
 def distinct_progress(progress: DataFrame) -> DataFrame:
     """Progress rows with redelivered copies (same serial) counted once and NaN scores as NULL.
 
-    Copies are identical, so one row per serial is kept; the aggregation combines map-side,
-    which keeps a hot serial or course from landing in one task.
+    Copies are identical, so one row per serial is kept. Learner and course are grouping keys as
+    well, so rows that are already partitioned by them are not shuffled again.
     """
-    others = [c for c in progress.columns if c != "serial"]
+    keys = ["user_serial", "course_serial", "serial"]
+    others = [c for c in progress.columns if c not in keys]
     return (
-        progress.groupBy("serial")
+        progress.groupBy(*keys)
         .agg(*[F.max(c).alias(c) for c in others])
         .withColumn("score", F.when(~F.isnan("score"), F.col("score")))
         .select(*progress.columns)
@@ -163,12 +164,14 @@ def ledger_parts(sources: Sources, programme: Programme = DEFAULT_PROGRAMME) ->
     )
     catalogue = course_catalogue(
         sources["courses"], sources["categories"], sources["course_sections"], sources["course_contents"])
+    wanted = tx.select("user_serial", "course_serial").distinct()
     tx = tx.join(catalogue, tx.course_serial == catalogue.c_serial, "left")
 
     # Enrollment rows use the transaction's own keys, so they survive a missing user or
     # course; progress is reachable only through an enrollment row.
     flags = enrollment_flags(sources["course_users"])
-    per_enrollment = progress_by_enrollment(sources["course_user_progress"])
+    progress = sources["course_user_progress"].join(wanted, ["user_serial", "course_serial"], "left_semi")
+    per_enrollment = progress_by_enrollment(progress)
     enrolled = flags.join(per_enrollment, ["user_serial", "course_serial"], "left")
     quiz = quiz_totals(sources["course_user_quiz_answers"]).select(
         "user_serial", "course_serial", "total_correct")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnledger.session import shared_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
@@ -22,15 +24,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
 def ordinal(df: DataFrame, column: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ascending order of a unique ``column``.
 
-    A single unpartitioned window would pull every row into one task. Instead the rows
-    are range-partitioned and sorted, each partition numbers its own rows, and a table
-    of per-partition counts (one row per partition) gives each partition its offset.
+    A single unpartitioned window would pull every row into one task. Instead the rows are
+    range-partitioned and sorted, each partition numbers its own rows, and a table of
+    per-partition counts (one row per partition) gives each partition its offset. The numbered
+    rows are checkpointed: range boundaries are sampled anew whenever a plan runs, so counts and
+    rows have to come from one and the same run.
     """
+    shared_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
     tagged = ordered.withColumn("_id", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_id", 33)).withColumn(
-        "_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+        "_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -161,6 +161,20 @@ def budget_exhaustion_date(burn: DataFrame, programme: Programme = DEFAULT_PROGR
     )
 
 
+def budget_by_region(combined: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Allocated budget, spend, what remains and the share used, per non-null region of either table.
+
+    Each side is reduced to one row per region before they meet.
+    """
+    spent = combined.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum("price").alias("spend"))
+    given = budgets.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum("amount").alias("allocated"))
+    both = given.join(spent, "region", "full").select(
+        "region", zero_fill("allocated").alias("allocated"), zero_fill("spend").alias("spend"))
+    share = F.col("spend").cast("double") / F.when(F.col("allocated") > 0, F.col("allocated")).cast("double") * 100
+    return both.select("region", "allocated", "spend", (F.col("allocated") - F.col("spend")).alias("remaining"),
+                       share.alias("used_pct"))
+
+
 # ---------------------------------------------------------------- rankings
 
 def learners_by(filtered: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnledger.functions.text import has_domain, normalize_email
 from learnledger.operators.joins import null_safe_full_join
-from learnledger.schemas import COMBINED_SCHEMA, LEDGER_SCHEMA, ROSTER_COLUMNS
+from learnledger.schemas import COMBINED_SCHEMA, ROSTER_COLUMNS
 from learnledger.settings import DEFAULT_PROGRAMME, Programme
 from learnledger.sources.tables import SourceError
 
@@ -78,19 +78,17 @@ def reconciliation_counts(ledger: DataFrame, roster: DataFrame,
     )
 
 
-def empty_combined(spark) -> DataFrame:
-    """An empty, typed combined table."""
-    return spark.createDataFrame([], COMBINED_SCHEMA)
-
-
-def empty_ledger(spark) -> DataFrame:
-    """An empty, typed ledger."""
-    return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
 def employees_not_enrolled(roster: DataFrame, ledger: DataFrame,
                            programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
     """Roster rows (staff excluded, repeats kept) whose cleaned e-mail no ledger row has: the outreach list."""
     listed = roster_clean(roster, programme).where(F.col("email").isNotNull() & (F.col("email") != ""))
     bought = ledger.select(normalize_email("email").alias("email")).where(F.col("email").isNotNull()).distinct()
     return listed.join(bought, "email", "left_anti").select("email", "employee_no", "region", "work_unit", "position")
+
+
+def region_transfers(roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """All roster rows of employees (cleaned, non-empty e-mails) listed under two or more regions, with the count."""
+    listed = roster_clean(roster, programme).where(F.col("email").isNotNull() & (F.col("email") != ""))
+    regions = listed.groupBy("email").agg(F.count_distinct("region").alias("region_count")).where("region_count >= 2")
+    return listed.join(regions, "email").select(
+        "email", "employee_no", "region", "work_unit", "position", "region_count")

@@ -17,6 +17,7 @@ from learnledger.operators import filters as flt
 from learnledger.operators import ledger as led
 from learnledger.operators import reports as rep
 from learnledger.operators import roster as ros
+from learnledger.operators.changes import changed_transactions, fingerprints
 from learnledger.schemas import SOURCE_SCHEMAS
 from learnledger.session import work_path
 from learnledger.settings import DEFAULT_FILTERS, DEFAULT_PROGRAMME, Filters, Programme
@@ -136,161 +137,44 @@ def ledger_upsert(spark: SparkSession, source_dir: str, store_dir: str | None =
     """Merge purchases changed after ``cutoff`` into the stored ledger and commit it as a new version.
 
     Changed transactions are those with updated_at after the cut-off (NULL never counts).
-    When no ledger is stored yet, the full ledger is built and stored first.
+    When no ledger is stored yet, the full ledger is built, stored and returned.
     """
     store_dir = store_dir or _store_for(spark, "ledger", source_dir)
     src = Sources.from_dir(spark, source_dir)
+    vid = run_id if run_id is not None else _micros(_now())
     stored = store.read_latest(spark, store_dir)
     if stored is None:
-        stored = store.publish(led.enrollment_ledger(src, programme), store_dir, _micros(_now()))
+        return store.publish(led.enrollment_ledger(src, programme), store_dir, vid)
     cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     changed = src["transactions"].where(F.col("updated_at") > cut).select(
         F.col("serial").alias("transaction_id")).distinct()
-    merged = merge_ledger(stored, src, changed, programme)
-    vid = run_id if run_id is not None else _micros(_now())
-    return store.publish(merged, store_dir, vid)
-
-
-# Event-time columns that reveal a change, per source; rows arriving up to LOOKBACK late are caught.
-CHANGE_COLUMNS = {
-    "transactions": ("created_at", "updated_at"),
-    "course_users": ("created_at", "updated_at"),
-    "course_user_progress": ("updated_at",),
-    "course_user_quiz_answers": ("answered_at",),
-    "voucher_claims": ("claimed_at",),
-}
-LOOKBACK = dt.timedelta(days=15)
-
-
-def _latest_of(cols: tuple[str, ...]):
-    return F.col(cols[0]) if len(cols) == 1 else F.greatest(*[F.col(c) for c in cols])
-
-
-def _high_water(src: Sources) -> DataFrame:
-    """One row: the latest change time of each source."""
-    parts = []
-    for table, cols in CHANGE_COLUMNS.items():
-        parts.append(src[table].agg(F.max(_latest_of(cols)).alias("t"))
-                     .select(F.lit(table).alias("table_name"), "t"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# Tables without change times, fingerprinted per key instead: (table, key column, level).
-FINGERPRINTS = (
-    ("users", "serial", "user"),
-    ("courses", "serial", "course"),
-    ("course_sections", "course_serial", "course"),
-    ("course_contents", "course_serial", "course"),
-    ("categories", "serial", "category"),
-    ("vouchers", "serial", "voucher"),
-)
-
-
-def fingerprints(src: Sources) -> DataFrame:
-    """(table_name, key, fp, rows): an order-independent hash of every row per key of the untimed tables."""
-    parts = []
-    for table, key, _ in FINGERPRINTS:
-        df = src[table]
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        # Terms below 2**31 keep the sum inside a long for up to 2**32 rows per key.
-        parts.append(df.groupBy(F.col(key).alias("key")).agg(
-            F.sum(F.pmod(row_hash, F.lit(2_147_483_647))).alias("fp"), F.bit_xor(row_hash).alias("fx"),
-            F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), "key", "fp", "fx", "rows"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def changed_transactions(src: Sources, since: dt.datetime, previous: DataFrame | None = None,
-                         current: DataFrame | None = None) -> DataFrame:
-    """Transaction ids whose ledger rows may differ from a build that saw changes up to ``since``.
-
-    A transaction is affected when it changed itself, when an enrollment, progress row
-    or quiz answer of its (user, course) changed, or when its user's claims changed;
-    rows carrying a change time within LOOKBACK before ``since`` are rechecked as well,
-    which absorbs rows delivered late. Tables without change times (users and the
-    catalogue) are compared by per-key fingerprints with the previous run.
-    """
-    t0 = F.lit((since - LOOKBACK).isoformat(sep=" ")).cast("timestamp_ntz")
-
-    def recent(table: str) -> DataFrame:
-        return src[table].where(_latest_of(CHANGE_COLUMNS[table]) > t0)
-
-    tx = src["transactions"].select(F.col("serial").alias("transaction_id"), "user_serial", "course_serial",
-                                    "voucher_serial")
-    pairs = (
-        recent("course_users").select("user_serial", "course_serial")
-        .unionByName(recent("course_user_progress").select("user_serial", "course_serial"))
-        .unionByName(recent("course_user_quiz_answers").select("user_serial", "course_serial"))
-        .distinct()
-    )
-    users = recent("voucher_claims").select("user_serial")
-    courses = None
-    vouchers = None
-    if previous is not None and current is not None:
-        now_fp = current.select("table_name", "key", F.struct("fp", "fx", "rows").alias("now"))
-        then_fp = previous.select("table_name", "key", F.struct("fp", "fx", "rows").alias("then"))
-        diff = now_fp.join(then_fp, ["table_name", "key"], "full_outer") \
-            .where(~F.col("now").eqNullSafe(F.col("then"))).select("table_name", "key")
-        level = {t: lv for t, _, lv in FINGERPRINTS}
-
-        def keys_at(lv: str) -> DataFrame:
-            return diff.where(F.col("table_name").isin([t for t, v in level.items() if v == lv])).select("key")
-
-        users = users.unionByName(keys_at("user").withColumnRenamed("key", "user_serial"))
-        category_courses = src["courses"].join(keys_at("category").withColumnRenamed("key", "category_serial"),
-                                               "category_serial", "left_semi").select(F.col("serial").alias("key"))
-        courses = keys_at("course").unionByName(category_courses).withColumnRenamed("key", "course_serial")
-        vouchers = keys_at("voucher").withColumnRenamed("key", "voucher_serial")
-    own = recent("transactions").select(F.col("serial").alias("transaction_id"))
-    found = own.unionByName(tx.join(pairs, ["user_serial", "course_serial"], "left_semi").select("transaction_id")) \
-        .unionByName(tx.join(users.distinct(), "user_serial", "left_semi").select("transaction_id"))
-    if courses is not None:
-        found = found.unionByName(tx.join(courses.distinct(), "course_serial", "left_semi").select("transaction_id"))
-    if vouchers is not None:
-        found = found.unionByName(tx.join(vouchers.distinct(), "voucher_serial", "left_semi").select("transaction_id"))
-    return found.distinct()
+    return store.publish(merge_ledger(stored, src, changed, programme), store_dir, vid)
 
 
 def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                                run_id: int | None = None, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
-    """Bring the stored ledger up to date with the sources, processing only affected transactions.
+    """Bring the stored ledger up to date with the sources, recomputing only affected transactions.
 
-    The ledger and the high-water marks it reflects are written into one version and
-    committed together, so the marks are the checkpoint of processed changes: a run
-    stopped before its commit is simply repeated from the previous marks, losing and
-    repeating nothing, because merging replaces whole transactions.
+    The ledger and the fingerprints of the sources it reflects are written into one version
+    and committed together, so the fingerprints are the checkpoint of processed changes: a
+    run stopped before its commit is simply repeated from the previous version, losing and
+    repeating nothing, because merging replaces whole transactions. A version without
+    comparable fingerprints is replaced by a full build.
     """
     state_dir = state_dir or _store_for(spark, "incremental_ledger", source_dir)
     src = Sources.from_dir(spark, source_dir)
     current = store.latest(spark, state_dir)
     vid = run_id if run_id is not None else _micros(_now())
-    marks = _high_water(src)
-    prints = fingerprints(src)
-    if current is None:
+    path = store.write_version(fingerprints(src), state_dir, vid, "fingerprints")
+    prints = spark.read.parquet(f"{path}/fingerprints")
+    previous = None
+    if current is not None and store.exists(spark, f"{current.path}/fingerprints"):
+        previous = spark.read.parquet(f"{current.path}/fingerprints")
+    if previous is None or previous.columns != prints.columns:
         ledger = led.enrollment_ledger(src, programme)
     else:
         stored = spark.read.parquet(f"{current.path}/data")
-        since = spark.read.parquet(f"{current.path}/marks").agg(F.max("t")).first()[0]
-        prints_path = f"{current.path}/fingerprints"
-        if since is None or not store.exists(spark, prints_path) or \
-                "fx" not in spark.read.parquet(prints_path).columns:
-            # Nothing to compare with: rebuild in full, which is always correct.
-            ledger = led.enrollment_ledger(src, programme)
-        else:
-            previous = spark.read.parquet(f"{current.path}/fingerprints")
-            # Purchases that vanished from the source lose their rows as well.
-            gone = stored.select("transaction_id").distinct().join(
-                src["transactions"].select(F.col("serial").alias("transaction_id")), "transaction_id", "left_anti")
-            changed = changed_transactions(src, since, previous, prints).unionByName(gone).distinct()
-            ledger = merge_ledger(stored, src, changed, programme)
-    path = store.write_version(ledger, state_dir, vid, "data")
-    store.write_version(marks.coalesce(1), state_dir, vid, "marks")
-    store.write_version(prints, state_dir, vid, "fingerprints")
+        ledger = merge_ledger(stored, src, changed_transactions(src, previous, prints), programme)
+    store.write_version(ledger, state_dir, vid, "data")
     store.commit(spark, path)
     return spark.read.parquet(f"{path}/data")

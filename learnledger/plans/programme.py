@@ -2,7 +2,8 @@
 
 Each job takes a SparkSession and the folder holding the twelve Parquet exports,
 builds the ledger and the combined table lazily, and returns the report as a
-DataFrame. Nothing is collected to the Spark driver.
+DataFrame. Nothing is collected to the Spark driver. Reports take the filters of the view
+and, as ``combined``, a combined table that is already built, such as the daily snapshot.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from learnledger.operators import filters as flt
 from learnledger.operators import ledger as led
 from learnledger.operators import reports as rep
 from learnledger.operators import roster as ros
-from learnledger.session import shared_dir, work_path
+from learnledger.session import work_path
 from learnledger.settings import DEFAULT_FILTERS, DEFAULT_PROGRAMME, Filters, Programme
-from learnledger.sources.tables import Sources
+from learnledger.sources.tables import Sources, source_path
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -28,23 +29,22 @@ def ledger_of(spark: SparkSession, source_dir: str, programme: Programme = DEFAU
     return led.enrollment_ledger(sources(spark, source_dir), programme)
 
 
-def combined_of(spark: SparkSession, source_dir: str, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
-    """The combined table over the sources.
+def combined_of(spark: SparkSession, source_dir: str, programme: Programme = DEFAULT_PROGRAMME,
+                combined: DataFrame | None = None) -> DataFrame:
+    """The combined table over the sources as a lazy plan, or ``combined`` if it is given.
 
-    The ledger is materialised first (a reliable checkpoint in the shared folder): the
-    roster match reads it three times with different column needs, which would
-    otherwise recompute it, and the checkpoint also cuts the lineage of every report.
+    The plan is not stored on the way, so each report reads only the sources it needs.
     """
+    if combined is not None:
+        return combined
     src = sources(spark, source_dir)
-    shared_dir(spark)
-    ledger = led.enrollment_ledger(src, programme).checkpoint()
-    return ros.combined_table(ledger, src["roster"], programme)
+    return ros.combined_table(led.enrollment_ledger(src, programme), src["roster"], programme)
 
 
 def filtered_of(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
-                programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+                combined: DataFrame | None = None) -> DataFrame:
     """The combined table restricted by the report filters."""
-    return flt.apply_filters(combined_of(spark, source_dir, programme), filters)
+    return flt.apply_filters(combined_of(spark, source_dir, combined=combined), filters)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -65,14 +65,16 @@ def combined_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return store(combined_of(spark, source_dir), work_path(spark, "combined", unique=True))
 
 
-def filtered_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+def filtered_listing(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                     combined: DataFrame | None = None) -> DataFrame:
     """The combined table under the default report filters (purchases from 2024-01-01 to 2026-12-31, undated rows kept)."""
-    return filtered_of(spark, source_dir)
+    return filtered_of(spark, source_dir, filters, combined)
 
 
-def name_search(spark: SparkSession, source_dir: str, pattern: str = "ka") -> DataFrame:
+def name_search(spark: SparkSession, source_dir: str,
+                combined: DataFrame | None = None, pattern: str = "ka") -> DataFrame:
     """Combined-table rows whose learner name contains a match of ``pattern`` (a case-insensitive regular expression)."""
-    return flt.name_search(combined_of(spark, source_dir), pattern)
+    return flt.name_search(combined_of(spark, source_dir, combined=combined), pattern)
 
 
 def settled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,86 +107,102 @@ def duration_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- headline reports
 
-def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                combined: DataFrame | None = None) -> DataFrame:
     """The eight headline figures in one row; spend ignores the filters, everything else reads the filtered view."""
-    return rep.kpi_summary(combined_of(spark, source_dir), DEFAULT_FILTERS)
+    return rep.kpi_summary(combined_of(spark, source_dir, combined=combined), filters)
 
 
-def kpi_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_labels(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+               combined: DataFrame | None = None) -> DataFrame:
     """The headline figures formatted for display: rupiah amounts, percentages and hours."""
-    return rep.kpi_labels(kpi_summary(spark, source_dir))
+    return rep.kpi_labels(kpi_summary(spark, source_dir, filters, combined))
 
 
-def spend_trend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+def spend_trend_weekly(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                       combined: DataFrame | None = None) -> DataFrame:
     """List-price spend per Monday-to-Sunday week of purchase with a compact label."""
-    return rep.spend_trend(filtered_of(spark, source_dir), "week")
+    return rep.spend_trend(filtered_of(spark, source_dir, filters, combined), "week")
 
 
-def spend_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def spend_trend_monthly(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                        combined: DataFrame | None = None) -> DataFrame:
     """List-price spend per calendar month of purchase with a compact label."""
-    return rep.spend_trend(filtered_of(spark, source_dir), "month")
+    return rep.spend_trend(filtered_of(spark, source_dir, filters, combined), "month")
 
 
-def region_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_adoption(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                    combined: DataFrame | None = None) -> DataFrame:
     """Flagship report: the 20 largest regions with employees, enrolled and completing people and adoption."""
-    return rep.region_adoption(filtered_of(spark, source_dir))
+    return rep.region_adoption(filtered_of(spark, source_dir, filters, combined))
 
 
-def top_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_titles(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+               combined: DataFrame | None = None) -> DataFrame:
     """The ten course titles with the most distinct learners."""
-    return rep.top_titles(filtered_of(spark, source_dir))
+    return rep.top_titles(filtered_of(spark, source_dir, filters, combined))
 
 
-def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_categories(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                   combined: DataFrame | None = None) -> DataFrame:
     """The ten course categories with the most distinct learners."""
-    return rep.top_categories(filtered_of(spark, source_dir))
+    return rep.top_categories(filtered_of(spark, source_dir, filters, combined))
 
 
-def titles_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def titles_by_spend(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                    combined: DataFrame | None = None) -> DataFrame:
     """Every title with learners, mean list price and spend, by spend; ``ordinal`` is the title's alphabetical position."""
-    return rep.titles_by_spend(filtered_of(spark, source_dir))
+    return rep.titles_by_spend(filtered_of(spark, source_dir, filters, combined))
 
 
-def top_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_learners(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                 combined: DataFrame | None = None) -> DataFrame:
     """The ten (name, region) groups with the most completed course rows."""
-    return rep.top_learners(filtered_of(spark, source_dir))
+    return rep.top_learners(filtered_of(spark, source_dir, filters, combined))
 
 
-def progress_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def progress_detail(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                    combined: DataFrame | None = None) -> DataFrame:
     """Who is taking which course, where they work, its status and the last update."""
-    return rep.progress_detail(filtered_of(spark, source_dir))
+    return rep.progress_detail(filtered_of(spark, source_dir, filters, combined))
 
 
-def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, source_dir: str,
+                   combined: DataFrame | None = None) -> DataFrame:
     """The values the region and category pickers offer."""
-    return rep.filter_options(combined_of(spark, source_dir))
+    return rep.filter_options(combined_of(spark, source_dir, combined=combined))
 
 
-def learners_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+def learners_by_key(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                    combined: DataFrame | None = None) -> DataFrame:
     """Distinct learners per title, category and region, without a limit."""
-    return rep.learners_by_key(filtered_of(spark, source_dir))
+    return rep.learners_by_key(filtered_of(spark, source_dir, filters, combined))
 
 
 # ---------------------------------------------------------------- unfiltered analyses
 
-def learner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def learner_scorecard(spark: SparkSession, source_dir: str,
+                      combined: DataFrame | None = None) -> DataFrame:
     """One line per enrolled person: purchases, completions, mean progress, hours, spend and last activity."""
-    return rep.learner_scorecard(combined_of(spark, source_dir))
+    return rep.learner_scorecard(combined_of(spark, source_dir, combined=combined))
 
 
-def work_unit_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+def work_unit_adoption(spark: SparkSession, source_dir: str,
+                       combined: DataFrame | None = None) -> DataFrame:
     """Employees, enrolled and completing people and adoption for every work unit."""
-    return rep.work_unit_adoption(combined_of(spark, source_dir))
+    return rep.work_unit_adoption(combined_of(spark, source_dir, combined=combined))
 
 
-def region_category_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_category_matrix(spark: SparkSession, source_dir: str,
+                           combined: DataFrame | None = None) -> DataFrame:
     """Learners, purchases and completers for every region and category pair."""
-    return rep.region_category_matrix(combined_of(spark, source_dir))
+    return rep.region_category_matrix(combined_of(spark, source_dir, combined=combined))
 
 
-def region_monthly_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_monthly_funnel(spark: SparkSession, source_dir: str,
+                          combined: DataFrame | None = None) -> DataFrame:
     """Enrolled and completing people and spend per region and month of purchase."""
-    return rep.region_monthly_funnel(combined_of(spark, source_dir))
+    return rep.region_monthly_funnel(combined_of(spark, source_dir, combined=combined))
 
 
 def learners_off_roster(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,11 +211,24 @@ def learners_off_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.learners_off_roster(led.enrollment_ledger(src), src["roster"])
 
 
-def cumulative_budget_burn(spark: SparkSession, source_dir: str) -> DataFrame:
+def cumulative_budget_burn(spark: SparkSession, source_dir: str,
+                           combined: DataFrame | None = None) -> DataFrame:
     """Daily spend with its running total and the budget left."""
-    return rep.cumulative_budget_burn(combined_of(spark, source_dir))
+    return rep.cumulative_budget_burn(combined_of(spark, source_dir, combined=combined))
 
 
-def budget_exhaustion_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def budget_exhaustion_date(spark: SparkSession, source_dir: str,
+                           combined: DataFrame | None = None) -> DataFrame:
     """The first day the running spend reached the budget, and the total spend."""
-    return rep.budget_exhaustion_date(cumulative_budget_burn(spark, source_dir))
+    return rep.budget_exhaustion_date(cumulative_budget_burn(spark, source_dir, combined))
+
+
+def budget_by_region(spark: SparkSession, source_dir: str, combined: DataFrame | None = None) -> DataFrame:
+    """Spend of every region against the budget allocated to it."""
+    budgets = spark.read.parquet(source_path(source_dir, "region_budgets"))
+    return rep.budget_by_region(combined_of(spark, source_dir, combined=combined), budgets)
+
+
+def roster_region_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster rows of employees listed under more than one region, whom regional funnels count twice."""
+    return ros.region_transfers(sources(spark, source_dir)["roster"])

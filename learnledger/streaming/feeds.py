@@ -1,29 +1,52 @@
 """Reading a source table as a stream and running a stream to completion.
 
-A feed is the folder of source files filtered by table name, read with the declared
-schema in file order. Every stream writes through a checkpoint in the shared work
-folder, so a stopped run resumes from the last committed micro-batch: nothing is lost
-and nothing is counted twice.
+A feed is everything named ``<table>*.parquet`` in a folder: single files, or folders of part
+files. Every stream writes through a checkpoint in the shared work folder, so a stopped run
+resumes from the last committed micro-batch: nothing is lost and nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from learnledger.schemas import SOURCE_SCHEMAS
+from learnledger.session import work_path
+
+
+def feed_path(source_dir: str, table: str) -> str:
+    """The pattern that all deliveries of ``table`` match."""
+    return f"{source_dir.rstrip('/')}/{table}*.parquet"
 
 
 def feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of ``table`` in ``source_dir``: ``<table>.parquet`` or ``<table>*.parquet`` parts."""
+    """Stream the deliveries of ``table`` in ``source_dir``."""
     return (
         spark.readStream.schema(SOURCE_SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(source_dir)
+        .parquet(feed_path(source_dir, table))
     )
 
 
+def stream_dir(spark: SparkSession, kind: str, source_dir: str, table: str) -> str:
+    """The folder that holds the checkpoint and the results of one kind of stream over a feed.
+
+    It is the same for every run while deliveries are added, so a later run resumes. It is
+    named after the feed's folder and the time of its oldest file: a feed that was replaced
+    as a whole starts anew.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(feed_path(source_dir, table))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    times = []
+    for found in fs.globStatus(pattern) or []:
+        files = fs.listStatus(found.getPath()) if found.isDirectory() else [found]
+        times += [f.getModificationTime() for f in files if not f.getPath().getName().startswith(("_", "."))]
+    name = f"{source_dir.rstrip('/')} {min(times, default=0)}"
+    return work_path(spark, "streams", kind, hashlib.sha1(name.encode()).hexdigest()[:16])
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now through ``writer`` and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

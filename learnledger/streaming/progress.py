@@ -8,30 +8,16 @@ from pyspark.sql import functions as F
 from learnledger.functions.dates import micros_between, week_start
 from learnledger.operators.activity import latest_progress
 from learnledger.schemas import SOURCE_SCHEMAS
-from learnledger.session import work_path
 from learnledger.sources import store
-from learnledger.streaming.feeds import feed, run_to_end
-
-KEY = ["user_serial", "course_serial", "course_content_serial"]
-
+from learnledger.streaming.feeds import feed, feed_path, run_to_end, stream_dir
 
 # Deltas merged into the stored table before it is compacted into a new base.
 COMPACT_EVERY = 16
 
 
-def _write_delta(spark: SparkSession, deltas: str, rows: DataFrame, batch_id: int) -> None:
-    """Commit one micro-batch's changed rows as a delta; a replayed batch writes a fresh attempt."""
-    for attempt in range(1000):
-        vid = batch_id * 1000 + attempt
-        path = store.version_path(deltas, vid)
-        if store.is_committed(spark, path):
-            return
-        if store.exists(spark, path):
-            continue
-        store.write_version(rows, deltas, vid, "data")
-        store.commit(spark, path)
-        return
-    raise RuntimeError(f"too many attempts for batch {batch_id}")
+def _write_delta(spark: SparkSession, deltas: str, rows: DataFrame) -> None:
+    """Commit one micro-batch's rows as a delta; a replayed batch adds the same rows once more."""
+    store.publish(rows, deltas, store.next_id(spark, deltas))
 
 
 def current_progress(spark: SparkSession, table: str) -> DataFrame | None:
@@ -51,43 +37,39 @@ def current_progress(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def compact(spark: SparkSession, table: str) -> None:
-    """Fold the deltas into a new base once COMPACT_EVERY of them have accumulated."""
+    """Fold the deltas into a new base once COMPACT_EVERY of them have accumulated.
+
+    The base takes the id of the newest delta that no stopped compaction has used. Deltas above
+    that id are read once more on top of the base, which changes nothing.
+    """
     base = store.latest(spark, f"{table}/base")
     floor = base.id if base is not None else -1
     pending = [v for v in store.versions(spark, f"{table}/deltas") if v.id > floor]
-    if len(pending) >= COMPACT_EVERY:
-        merged = current_progress(spark, table)
-        path = store.write_version(merged, f"{table}/base", pending[-1].id, "data")
-        store.commit(spark, path)
+    free = [v.id for v in pending if not store.exists(spark, store.version_path(f"{table}/base", v.id))]
+    if len(pending) >= COMPACT_EVERY and free:
+        store.publish(current_progress(spark, table), f"{table}/base", free[-1])
 
 
 def stream_progress_latest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain the current progress table from the progress feed.
 
-    The stream keeps, in its state store, the latest row per (user, course, content)
-    (latest updated_at, ties by larger serial), and each micro-batch emits only the keys
-    it changed. The stored table is log-structured: a micro-batch appends its changed
-    rows as a committed delta (work proportional to the batch, not the table), readers
-    take the latest row per key over the base and the deltas, and the deltas are
-    compacted into a new base every COMPACT_EVERY batches. Redelivered rows and late
-    rows older than the stored one change nothing, and a batch replayed after a restart
+    Each micro-batch is reduced to its latest row per (user, course, content) (latest
+    updated_at, ties by larger serial) and appended as a committed delta, so the work follows
+    the batch and not the table. Readers take the latest row per key over the base and the
+    deltas, which are compacted into a new base every COMPACT_EVERY batches. Redelivered rows
+    and rows older than the stored one change nothing, and a batch replayed after a restart
     writes a second delta with the same rows, which the latest-row rule absorbs.
     """
-    work_dir = work_dir or work_path(spark, "streams", "progress_latest", unique=True)
+    work_dir = work_dir or stream_dir(spark, "progress_latest", source_dir, "course_user_progress")
     table = f"{work_dir}/current"
     columns = SOURCE_SCHEMAS["course_user_progress"].fieldNames()
-    ordered = ["updated_at", "serial"] + [c for c in columns if c not in KEY + ["updated_at", "serial"]]
-    changes = (
-        feed(spark, source_dir, "course_user_progress")
-        .groupBy(*KEY).agg(F.max(F.struct(*ordered)).alias("_row"))
-        .select(*KEY, "_row.*")
-    )
+    changes = feed(spark, source_dir, "course_user_progress")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_delta(spark, f"{table}/deltas", batch.select(*columns), batch_id)
+        _write_delta(spark, f"{table}/deltas", latest_progress(batch).select(*columns))
         compact(spark, table)
 
-    run_to_end(changes.writeStream.outputMode("update").foreachBatch(merge), f"{work_dir}/checkpoint")
+    run_to_end(changes.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
     current = current_progress(spark, table)
     if current is None:
         current = spark.createDataFrame([], SOURCE_SCHEMAS["course_user_progress"])
@@ -101,7 +83,7 @@ def stream_weekly_active(spark: SparkSession, source_dir: str, work_dir: str | N
     exactly-once file sink. Weeks are summarised over the whole log, so a late row
     counts in its own week, and redelivered copies (same serial, so same week) count once.
     """
-    work_dir = work_dir or work_path(spark, "streams", "weekly_active", unique=True)
+    work_dir = work_dir or stream_dir(spark, "weekly_active", source_dir, "course_user_progress")
     log = f"{work_dir}/activity"
     stream = feed(spark, source_dir, "course_user_progress").select(
         week_start("updated_at").alias("week_start"), "serial", "user_serial", "progress_duration")
@@ -138,7 +120,7 @@ def late_progress(rows: DataFrame, lateness_hours: float = 24.0, chunk_rows: int
 
 
 def file_ordered(rows: DataFrame) -> DataFrame:
-    """Add ``_pos``: position in delivery order, files by name and rows by their index in the file.
+    """Add ``_pos``: position in delivery order, files by full path and rows by their index in the file.
 
     Files are ranked through the small table of distinct file names; the position packs
     (file rank, row index) into one long, which orders exactly like the pair.
@@ -152,12 +134,12 @@ def file_ordered(rows: DataFrame) -> DataFrame:
 def stream_late_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Progress rows delivered more than a day later than rows already seen, in delivery order.
 
-    Delivery order is the order of the feed's files by name and of rows within each file.
+    Delivery order is the order of the feed's files by full path and of rows within each file.
     """
     rows = (
         spark.read.schema(SOURCE_SCHEMAS["course_user_progress"])
-        .option("pathGlobFilter", "course_user_progress*.parquet").parquet(source_dir)
-        .select("serial", "updated_at", F.col("_metadata.file_name").alias("_file"),
+        .parquet(feed_path(source_dir, "course_user_progress"))
+        .select("serial", "updated_at", F.col("_metadata.file_path").alias("_file"),
                 F.col("_metadata.row_index").alias("_row"))
     )
     return late_progress(file_ordered(rows))

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnledger.operators.ledger import is_settled, sponsored_vouchers
-from learnledger.session import work_path
 from learnledger.settings import DEFAULT_PROGRAMME, Programme
 from learnledger.sources import store
 from learnledger.sources.tables import read_source
-from learnledger.streaming.feeds import feed, run_to_end
+from learnledger.streaming.feeds import feed, run_to_end, stream_dir
 
 THRESHOLDS = (0.5, 0.75, 0.9, 1.0)
 
@@ -104,24 +103,21 @@ def budget_alerts(purchases: DataFrame, budget: int, thresholds: tuple[float, ..
 def stream_daily_sponsored(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                            programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
     """Run the purchase stream to the end of its feed and store the daily totals as a new version."""
-    work_dir = work_dir or work_path(spark, "streams", "daily_sponsored", unique=True)
+    work_dir = work_dir or stream_dir(spark, "daily_sponsored", source_dir, "transactions")
     log = log_purchases(spark, source_dir, f"{work_dir}/purchases", f"{work_dir}/checkpoint", programme)
-    versions = store.versions(spark, f"{work_dir}/daily")
-    next_id = versions[-1].id + 1 if versions else 1
-    return store.publish(daily_totals(log), f"{work_dir}/daily", next_id)
+    daily = f"{work_dir}/daily"
+    return store.publish(daily_totals(log), daily, store.next_id(spark, daily))
 
 
 def stream_budget_alerts(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                          programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
     """Run the purchase stream to the end of its feed; record newly reached thresholds once; return all alerts."""
-    work_dir = work_dir or work_path(spark, "streams", "budget_alerts", unique=True)
+    work_dir = work_dir or stream_dir(spark, "budget_alerts", source_dir, "transactions")
     log = log_purchases(spark, source_dir, f"{work_dir}/purchases", f"{work_dir}/checkpoint", programme)
     alerts = budget_alerts(log, programme.budget)
     emitted = store.read_latest(spark, f"{work_dir}/emitted")
-    versions = store.versions(spark, f"{work_dir}/emitted")
-    next_id = versions[-1].id + 1 if versions else 1
     fresh = alerts.select("threshold") if emitted is None else \
         alerts.select("threshold").join(emitted.select("threshold"), "threshold", "left_anti")
     all_emitted = fresh if emitted is None else emitted.select("threshold").unionByName(fresh)
-    store.publish(all_emitted, f"{work_dir}/emitted", next_id)
-    return store.publish(alerts, f"{work_dir}/alerts", next_id)
+    store.publish(all_emitted, f"{work_dir}/emitted", store.next_id(spark, f"{work_dir}/emitted"))
+    return store.publish(alerts, f"{work_dir}/alerts", store.next_id(spark, f"{work_dir}/alerts"))
