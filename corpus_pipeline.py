@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from learnledger.llm.byte_bpe import decode_tokens, encode_texts
 from learnledger.llm.decontamination import without_overlaps
-from learnledger.llm.near_duplicates import near_duplicate_groups
+from learnledger.llm.near_duplicates import without_near_duplicates
 from learnledger.llm.quality import fit_quality, quality_score
 from learnledger.llm.queries import GOOD_SCORE, rank_file, read_table
 from learnledger.llm.secrets import mask_secrets
@@ -26,13 +26,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
-
-    Documents with a null id belong to no group and stay.
-    """
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest id of every group of near duplicates."""
+    return without_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

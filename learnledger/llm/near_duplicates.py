@@ -77,3 +77,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = entries.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(found, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents with one left of each group of near duplicates, with all their columns.
+
+    The document with the smallest id stays. Of rows that repeat an id one stays. Rows with a
+    null id belong to no group and all stay.
+    """
+    decided = near_duplicate_groups(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull()) \
+        .groupBy(id_col).agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    copies = decided.where(F.col(id_col) != F.col("first")).select(id_col)
+    repeated = decided.where((F.col(id_col) == F.col("first")) & (F.col("rows") > 1)).select(id_col)
+    if repeated.isEmpty():
+        return docs.join(copies, id_col, "left_anti")
+    single = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(copies.unionByName(repeated), id_col, "left_anti").unionByName(single)
