@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnledger.llm.byte_bpe import decode_tokens, encode_texts
+from learnledger.llm.byte_bpe import encode_texts
 from learnledger.llm.decontamination import without_overlaps
 from learnledger.llm.near_duplicates import without_near_duplicates
 from learnledger.llm.quality import fit_quality, quality_score
@@ -42,9 +42,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode the texts; ``intact`` tells whether the tokens decode to the same text."""
-    ranks = rank_file()
-    decoded = decode_tokens(encode_texts(docs, ranks), ranks)
-    return decoded.withColumn("n_tokens", F.size("token_ids").cast("long")) \
+    tokens = encode_texts(docs, rank_file(), decoded_col="decoded")
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long")) \
         .withColumn("intact", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")) \
         .select("doc_id", "lang", "source", "n_tokens", "token_ids", "intact")
 

@@ -30,6 +30,6 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = P
             yield batch.slice(a, b - a)
 
 
-def replaced(batch: pa.RecordBatch, names: list[str], name: str, values: pa.Array) -> pa.RecordBatch:
-    """The batch with the columns ``names``, of which ``name`` holds ``values``."""
-    return pa.RecordBatch.from_arrays([values if n == name else batch.column(n) for n in names], names=names)
+def replaced(batch: pa.RecordBatch, names: list[str], values: dict[str, pa.Array]) -> pa.RecordBatch:
+    """The batch with the columns ``names``, of which those in ``values`` hold new values."""
+    return pa.RecordBatch.from_arrays([values[n] if n in values else batch.column(n) for n in names], names=names)

@@ -28,8 +28,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 NO_RANK = np.int32(2**31 - 1)
 MATRIX_CELLS = 1 << 18
 LONGEST_ROW = 512
-KNOWN_CHUNKS = 400_000
-PART_BYTES = 2 << 20
+# Chunks that a worker process remembers between batches; they take about 80 MB.
+KNOWN_CHUNKS = 150_000
+PART_BYTES = 1 << 20
 SEGMENT_CHARS = 1 << 20
 
 # A single space between two other characters always starts a piece, so a text can be cut there.
@@ -226,8 +227,8 @@ def _tokenizer(ranks: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(ranks.splitlines(), pattern)
 
 
-def _with_column(df: DataFrame, name: str, data_type: T.DataType) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, data_type)])
+def _with_columns(df: DataFrame, new: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([f for f in df.schema.fields if f.name not in new] + [T.StructField(*item) for item in new.items()])
 
 
 def _read_ranks(df: DataFrame, path: str):
@@ -237,15 +238,17 @@ def _read_ranks(df: DataFrame, path: str):
 
 
 def encode_texts(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 decoded_col: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids_col``, the token ids of every whole text.
 
-    All other columns are kept; an existing column named ``ids_col`` is replaced. Null and
+    With ``decoded_col`` the bytes that these ids stand for are added too, in the same pass.
+    All other columns are kept; existing columns of these names are replaced. Null and
     empty texts have no tokens. Repeated rows are encoded alike and no rows give no rows.
     Very long texts are cut where a piece must begin, which does not change their tokens.
     """
     ranks = _read_ranks(df, ranks_path)
-    schema = _with_column(df, ids_col, T.ArrayType(T.IntegerType(), False))
+    new = {ids_col: T.ArrayType(T.IntegerType(), False)} | ({decoded_col: T.BinaryType()} if decoded_col else {})
+    schema = _with_columns(df, new)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(ranks.value, pattern)
@@ -254,7 +257,10 @@ def encode_texts(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col
             ids = bpe.encode(texts) if len(texts) > 1 else [bpe.encode_long(texts[0])]
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
             tokens = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
-            yield replaced(part, schema.names, ids_col, tokens)
+            values = {ids_col: tokens}
+            if decoded_col:
+                values[decoded_col] = pa.array([bpe.decode(x) for x in ids], pa.binary())
+            yield replaced(part, schema.names, values)
 
     return df.mapInArrow(encode, schema)
 
@@ -262,13 +268,13 @@ def encode_texts(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col
 def decode_tokens(df: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """Add ``bytes_col``, the bytes that the ids in ``ids_col`` stand for (null ids: none)."""
     ranks = _read_ranks(df, ranks_path)
-    schema = _with_column(df, bytes_col, T.BinaryType())
+    schema = _with_columns(df, {bytes_col: T.BinaryType()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(ranks.value, SPLIT_PATTERN)
         for part in small_batches(batches, ids_col, PART_BYTES):
             column = part.column(ids_col)
             texts = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in column]
-            yield replaced(part, schema.names, bytes_col, pa.array(texts, pa.binary()))
+            yield replaced(part, schema.names, {bytes_col: pa.array(texts, pa.binary())})
 
     return df.mapInArrow(decode, schema)

@@ -102,7 +102,7 @@ def find_secrets(df: DataFrame, text_col: str = "text", spans_col: str = "secret
             texts = [t or "" for t in part.column(text_col).to_pylist()]
             spans = [[{"kind": rules[n].kind, "start": a, "end": b} for a, n, b in found]
                      for found in scanner.spans(texts)]
-            yield replaced(part, schema.names, spans_col, pa.array(spans, kind))
+            yield replaced(part, schema.names, {spans_col: pa.array(spans, kind)})
 
     return df.mapInArrow(scan, schema)
 
@@ -117,6 +117,6 @@ def mask_secrets(df: DataFrame, text_col: str = "text", rules: Sequence[Rule] =
             texts = part.column(text_col).to_pylist()
             spans = scanner.spans([t or "" for t in texts])
             new = [t and masked(t, s, mask) for t, s in zip(texts, spans)]
-            yield replaced(part, schema.names, text_col, pa.array(new, pa.string()))
+            yield replaced(part, schema.names, {text_col: pa.array(new, pa.string())})
 
     return df.mapInArrow(clean, schema)
