@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnledger.llm.byte_bpe import decode_tokens, encode_texts
+from learnledger.llm.byte_bpe import encode_texts
 from learnledger.llm.decontamination import benchmark_overlaps
 from learnledger.llm.near_duplicates import near_duplicate_groups
 from learnledger.llm.quality import fit_quality, quality_score
@@ -81,9 +81,7 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document and digests of its token ids and of the text decoded from them."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    ranks = rank_file(tokenizer_dir)
-    tokens = encode_texts(docs, ranks).select("doc_id", "token_ids")
-    return decode_tokens(tokens, ranks).select(
+    return encode_texts(docs, rank_file(tokenizer_dir), decoded_col="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
