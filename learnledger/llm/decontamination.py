@@ -1,9 +1,10 @@
 """Find benchmark passages in training documents with spaced seeds.
 
 A seed is a fixed mask over consecutive words: the words under its ones are hashed, the
-others are ignored, so a seed still matches when an ignored word was replaced. The two masks
-below together hit every stretch of 20 words in which up to 4 words were replaced, wherever
-those stand. Each shared seed is verified on the words around it, aligned word by word.
+others are ignored, so a seed still matches when an ignored word was replaced. The masks
+below hit every stretch of 20 words, or shorter item, in which up to a fifth of the words were
+replaced, wherever those stand. Each shared seed is verified on the words around it, aligned
+word by word.
 
 Everything is built from DataFrame functions and runs inside Spark's generated code.
 """
@@ -19,6 +20,13 @@ from pyspark.sql import functions as F
 # Offsets of the hashed words of each seed.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 5))
 SEED_WORDS = 5
+# In an item of 5 to 11 words some five consecutive words have at most one replaced; each mask leaves out one.
+SHORT_SEEDS = tuple(tuple(o for o in range(SEED_WORDS) if o != gone) for gone in range(SEED_WORDS))
+# The seeds of an item by its least number of words. Below five words no word may be replaced.
+SEEDS_FROM = {n: (tuple(range(n)),) for n in range(1, SEED_WORDS)} | {SEED_WORDS: SHORT_SEEDS, 12: SEEDS}
+# Scripts written without spaces: each character counts as a word. The range, tested first, spares
+# most other characters the slow look-up of their script.
+UNSPACED = r"([\x{0E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 WINDOW = 20
 MARGIN = WINDOW - 1
 AROUND = 2 * MARGIN + 1
@@ -28,20 +36,28 @@ BROADCAST_SEEDS = 100_000
 
 def _hashed_words(text: Column, padding: int) -> Column:
     """Hashes of the lower-cased runs of letters and digits, between margins of a value no word has."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 ")
+    words = F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
     margin = F.array_repeat(F.lit(padding).cast("long"), MARGIN)
     return F.concat(margin, F.transform(words, lambda word: F.xxhash64(word)), margin)
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """One row per seed of each text: ``seed``, ``at`` (index in ``words``) and the text's columns."""
-    last = F.size("words") - MARGIN - SEED_WORDS
+def _hashed_seeds(least: int) -> list[Column]:
+    """The seeds at the place ``at`` for items of at least ``least`` words."""
+    return [F.xxhash64(F.lit(100 * least + number), *(F.get("words", F.col("at") + o) for o in offsets))
+            for number, offsets in enumerate(SEEDS_FROM[least])]
+
+
+def _seeds(texts: DataFrame, hashes: Column, span: Column) -> DataFrame:
+    """One row per seed of each text: ``seed``, ``at`` (index in ``words``) and the text's columns.
+
+    ``hashes`` has the seeds of a place; the last place is ``span`` words before the text's end.
+    """
+    last = F.size("words") - MARGIN - span
     # The outer form keeps Spark from testing the array's size first, which would hash the words twice.
     places = texts.withColumn("at", F.explode_outer(F.when(last >= MARGIN, F.sequence(F.lit(MARGIN), last)))) \
         .where("at is not null")
-    hashes = [F.xxhash64(F.lit(number), *(F.get("words", F.col("at") + o) for o in offsets))
-              for number, offsets in enumerate(SEEDS)]
-    return places.withColumn("seed", F.explode(F.array(*hashes)))
+    return places.withColumn("seed", F.explode(hashes))
 
 
 def _around(name: str) -> Column:
@@ -72,8 +88,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     shorter) stand in the document with at least ``min_similarity`` of them equal, place by
     place. ``similarity`` is the best such share and ``first_word`` the index of the first
     shared seed. There is one row per document and item; documents without a passage have none.
-    Case and punctuation are ignored. Null and empty texts and items of fewer than five words
-    match nothing; rows with a null id are left out; repeated rows count once.
+    Items of fewer than five words have to stand there unchanged. Case and punctuation are ignored,
+    and in scripts without spaces each character is a word. Null and empty texts match nothing;
+    rows with a null id are left out; repeated rows count once.
 
     Benchmark seeds are counted first. Up to ``broadcast_seeds`` they are sent to every
     executor in one piece; a larger benchmark is cut into pieces of that size, which are
@@ -81,14 +98,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     """
     items = benchmark.where(F.col(item_id_col).isNotNull()).select(
         F.col(item_id_col).alias("item"), _hashed_words(F.col(item_text_col), -1).alias("words")).distinct()
-    passages = _seeds(items).select(
-        "seed", "item", _around("passage"),
-        F.least(F.lit(WINDOW), F.size("words") - 2 * MARGIN).alias("width"))
-    pieces = max(1, math.ceil(passages.count() / broadcast_seeds))
+    size = F.size("words") - 2 * MARGIN
+    least = reduce(lambda other, n: F.when(size >= n, n).otherwise(other), SEEDS_FROM, F.lit(0))
+    own = reduce(lambda other, n: F.when(F.col("least") == n, F.array(*_hashed_seeds(n))).otherwise(other),
+                 SEEDS_FROM, F.lit(None))
+    passages = _seeds(items.withColumn("least", least).where("least > 0"), own, F.least("least", F.lit(SEED_WORDS))) \
+        .select("seed", "item", "least", _around("passage"), F.least(F.lit(WINDOW), size).alias("width"))
+    # Documents get only the seeds that some item has.
+    counts = dict(passages.groupBy("least").count().collect()) or {max(SEEDS_FROM): 0}
+    pieces = max(1, math.ceil(sum(counts.values()) / broadcast_seeds))
+    passages = passages.drop("least")
+    asked = F.array(*(seed for n in sorted(counts) for seed in _hashed_seeds(n)))
+    span = F.lit(min(SEED_WORDS, *counts))
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), _hashed_words(F.col(text_col), 0).alias("words"))
     found = [
-        _seeds(texts).join(F.broadcast(passages.where(F.pmod("seed", F.lit(pieces)) == piece)), "seed")
+        _seeds(texts, asked, span).join(F.broadcast(passages.where(F.pmod("seed", F.lit(pieces)) == piece)), "seed")
         .select("doc", "item", "width", "passage", _around("found"), (F.col("at") - MARGIN).alias("first_word"))
         for piece in range(pieces)
     ]
