@@ -20,6 +20,8 @@ from learnledger.session import shared_dir
 
 HALF_BITS = 32
 LOW, HIGH = 0, 1
+# The fingerprint's column beside a document's own columns.
+PRINT = "_fingerprint"
 
 
 def _ball(radius: int) -> list[int]:
@@ -79,17 +81,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return prints.join(found, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents with one left of each group of near duplicates, with all their columns.
 
-    The document with the smallest id stays. Of rows that repeat an id one stays. Rows with a
-    null id belong to no group and all stay.
+    The document with the smallest id stays. Rows that repeat an id are judged each by its own
+    text: of near duplicates among them one stays, different texts all stay. Rows with a null id
+    belong to no group and all stay.
     """
-    decided = near_duplicate_groups(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull()) \
-        .groupBy(id_col).agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
-    copies = decided.where(F.col(id_col) != F.col("first")).select(id_col)
-    repeated = decided.where((F.col(id_col) == F.col("first")) & (F.col("rows") > 1)).select(id_col)
+    shared_dir(docs.sparkSession)
+    prints = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias(id_col), simhash(F.col(text_col), shingle_words).alias(PRINT)).checkpoint()
+    entries = prints.groupBy(PRINT).agg(F.min(id_col).alias(id_col)).checkpoint()
+    # An id may stand for several texts, so the fingerprints themselves are the nodes.
+    nodes = entries.select(F.col(PRINT).alias("node"), F.col(PRINT).alias("fingerprint"))
+    linked = connected_components(fingerprint_links(nodes, max_distance)).withColumnRenamed("node", PRINT) \
+        .join(entries, PRINT).checkpoint()
+    first = linked.groupBy("component").agg(F.min(F.struct(id_col, PRINT)).alias("first")).select(f"first.{PRINT}")
+    kept = entries.join(linked.join(first, PRINT, "left_anti"), PRINT, "left_anti").select(id_col, PRINT)
+    decided = prints.select(id_col, F.lit(1).alias("rows"), F.lit(0).alias("kept")) \
+        .unionByName(kept.select(id_col, F.lit(0).alias("rows"), F.lit(1).alias("kept"))) \
+        .groupBy(id_col).agg(F.sum("rows").alias("rows"), F.sum("kept").alias("kept")).checkpoint()
+    copies = decided.where("kept = 0").select(id_col)
+    repeated = decided.where("kept > 0 and rows > 1").select(id_col)
     if repeated.isEmpty():
         return docs.join(copies, id_col, "left_anti")
-    single = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    single = docs.join(repeated, id_col, "left_semi").withColumn(PRINT, simhash(F.col(text_col), shingle_words)) \
+        .dropDuplicates([id_col, PRINT]).join(kept, [id_col, PRINT], "left_semi").select(*docs.columns)
     return docs.join(copies.unionByName(repeated), id_col, "left_anti").unionByName(single)

@@ -36,6 +36,14 @@ def test_one_document_of_each_group_stays(spark):
     assert _ids(pipeline.keep_one_of_each_group(spark, docs.where("false"), "")) == []
 
 
+def test_different_texts_under_one_id_are_judged_each_by_its_own_text(spark):
+    docs = _documents(spark, [
+        (1, _prose(1)), (2, _prose(1)), (2, _prose(2)), (3, _prose(3)), (3, _prose(4)), (3, _prose(4)), (5, _prose(4))])
+    kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == \
+        sorted([(1, _prose(1)), (2, _prose(2)), (3, _prose(3)), (3, _prose(4))])
+
+
 @pytest.fixture
 def corpus(spark) -> str:
     """Good prose, poor texts of one repeated mark, a copy, a benchmark passage and a made-up password."""
