@@ -26,6 +26,8 @@ COMPRESSION = 6
 # A gzip member ends with the high byte of its length, which is zero below 16 MB. The text writer
 # puts that byte after each row, so archives can be written by Spark's own file writer.
 MEMBER_END = "\0"
+# Algorithms of fixed length by their label without hyphens.
+DIGESTS = {name.replace("_", ""): name for name in hashlib.algorithms_guaranteed if not name.startswith("shake")}
 PART_ROWS = 64
 PART_BYTES = 4 << 20
 
@@ -38,6 +40,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _digest_fits(value: str, payload: bytes) -> bool:
+    """Whether a labelled digest such as ``sha256:...`` is that of the payload.
+
+    The digest may be in hexadecimal, base32 or base64; without a label it is a SHA-1. A digest
+    of an unknown algorithm cannot be checked and fits.
+    """
+    label, _, digest = value.rpartition(":")
+    name = DIGESTS.get(re.sub("[-_]", "", label.strip().lower()) or "sha1")
+    if name is None:
+        return True
+    raw, digest = hashlib.new(name, payload, usedforsecurity=False).digest(), digest.strip().rstrip("=")
+    return digest.lower() == raw.hex() or digest.upper() == base64.b32encode(raw).decode().rstrip("=") \
+        or digest.replace("-", "+").replace("_", "/") == base64.b64encode(raw).decode().rstrip("=")
+
+
 def _member(data: bytes) -> bytes:
     packer = zlib.compressobj(COMPRESSION, zlib.DEFLATED, 31)
     member = packer.compress(data) + packer.flush()
@@ -122,9 +139,10 @@ def _parse(data: bytes) -> tuple[dict | None, int, str]:
     block = data[start:end]
     if head.get(b"content-type", "").startswith("application/http"):
         block = block.partition(b"\r\n\r\n")[2]
-    digest = head.get(b"warc-payload-digest", "").removeprefix("sha1:")
+    labelled = head.get(b"warc-payload-digest", "")
+    digest = labelled.removeprefix("sha1:")
     revisit = head.get(b"warc-type") == "revisit"
-    if digest and not revisit and digest != payload_digest(block):
+    if digest and not revisit and not _digest_fits(labelled, block):
         return None, 0, "wrong payload digest"
     length = head.get(b"warc-payload-length", "")
     return {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
 import tempfile
 import zlib
@@ -58,6 +60,19 @@ def test_salvage_recovers_the_records_around_damage(compressed):
     assert list(warc.salvage(b"")) == []
 
 
+def test_digests_are_checked_as_their_label_says():
+    payload = b"page"
+    sha1, sha256 = hashlib.sha1(payload), hashlib.sha256(payload)
+    own = f"sha1:{warc.payload_digest(payload)}".encode()
+    record = warc._record("urn:page:1", "u", payload, None)
+    sound = [f"sha1:{sha1.hexdigest()}", f"sha256:{sha256.hexdigest()}", f"SHA-256:{sha256.hexdigest().upper()}",
+             f"sha256:{base64.b32encode(sha256.digest()).decode()}", "other:abc", warc.payload_digest(payload)]
+    for digest in sound:
+        assert [r["problem"] for r in warc.salvage(record.replace(own, digest.encode()))] == [None]
+    for digest in (f"sha1:{sha256.hexdigest()}", f"sha256:{'0' * 64}", "sha1:abc"):
+        assert [r["problem"] for r in warc.salvage(record.replace(own, digest.encode()))] == ["wrong payload digest"]
+
+
 def test_a_member_always_ends_with_a_zero_byte():
     data = b"\0" * (1 << 24)
     member = warc._member(data)
