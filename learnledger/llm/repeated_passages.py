@@ -155,13 +155,15 @@ def _settled(windows: list[np.ndarray]) -> pa.RecordBatch:
     """Compare windows (rows: two hashes, id, text key, place) among themselves.
 
     Windows that stand in a smaller id as well are settled and leave as runs of places. Of the
-    others one row per window is left open, to be compared with what other tasks found.
+    others one row per window and text is left open, to be compared with what other tasks found:
+    an id that repeats may have several texts with the window.
     """
     table = np.concatenate(windows, axis=1)
-    table = table[:, np.lexsort((table[4], table[2], table[1], table[0]))]
+    table = table[:, np.lexsort((table[4], table[3], table[2], table[1], table[0]))]
     new = np.concatenate(([True], (table[:2, 1:] != table[:2, :-1]).any(axis=0)))
     smallest = table[2][new][np.cumsum(new) - 1]
-    later, left = table[2:, table[2] > smallest], table[:, new]
+    new_text = np.concatenate(([True], (table[:4, 1:] != table[:4, :-1]).any(axis=0)))
+    later, left = table[2:, table[2] > smallest], table[:, new_text & (table[2] == smallest)]
     later = later[:, np.lexsort((later[2], later[1], later[0]))]
     same = (later[:2, 1:] == later[:2, :-1]).all(axis=0) & (later[2, 1:] == later[2, :-1] + 1)
     starts = np.flatnonzero(np.concatenate(([later.shape[1] > 0], ~same)))[:later.shape[1]]
