@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from learnledger.llm.byte_bpe import encode_texts
 from learnledger.llm.decontamination import benchmark_overlaps
+from learnledger.llm.exact_duplicates import equal_text_groups
 from learnledger.llm.near_duplicates import near_duplicate_groups
 from learnledger.llm.quality import fit_quality, quality_score
 from learnledger.llm.repeated_passages import remove_repeated_passages
@@ -120,3 +121,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     net = fit_quality(docs, read_table(spark, source_dir, "labels").where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), quality_score(net, F.col("text")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of equal texts of every document, which of its rows stays, and a digest of the text."""
+    groups = equal_text_groups(read_table(spark, source_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
