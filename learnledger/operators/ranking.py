@@ -1,8 +1,8 @@
-"""Ordering helpers: deterministic top-k with a rank column, and a distributed ordinal."""
+"""Ordering helpers: top-k with a rank column, positions and running sums without one task per group, medians."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,39 @@ def ordinal(df: DataFrame, column: str, name: str = "ordinal", partitions: int |
     return result.select(*df.columns, position.alias(name))
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column],
+                 partitions: int | None = None) -> DataFrame:
+    """Add running sums within each group of ``keys`` in ascending ``order``, the row's own value included.
+
+    A window over the groups would take each group whole to one task. Here the rows are range-partitioned
+    by keys and order, so a huge group spreads over many tasks; each task adds up its part of a group, and
+    the totals of earlier parts are added afterwards. A partition continues at most one group from earlier
+    ones, so at most one total per partition is broadcast. NULL keys form a group and NULL values add
+    nothing (a sum before the first value is 0). ``order`` must tell the rows of a group apart, or equal
+    rows get sums in any order.
+
+    The rows are checkpointed, because range boundaries are sampled anew whenever a plan runs.
+    """
+    shared_dir(df.sparkSession)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    values = {f"_value_{name}": F.coalesce(value, F.lit(0)) for name, value in sums.items()}
+    spread = df.select("*", *[v.alias(c) for c, v in values.items()]) \
+        .repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    upto = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = spread.select("*", *[F.sum(c).over(upto).alias(f"_upto{c}") for c in values]).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = local.groupBy("_part", *keys).agg(*[F.sum(c).alias(c) for c in values])
+    starts = totals.select(
+        F.col("_part").alias("_of"), *[F.col(k).alias(f"_key_{k}") for k in keys],
+        *[F.sum(c).over(earlier).alias(f"_before{c}") for c in values]).where(F.col(f"_before{next(iter(values))}").isNotNull())
+    same = F.col("_part") == F.col("_of")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    joined = local.join(F.broadcast(starts), same, "left")
+    return joined.select(*df.columns, *[
+        (F.col(f"_upto{c}") + F.coalesce(f"_before{c}", F.lit(0))).alias(name) for c, name in zip(values, sums)])
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
