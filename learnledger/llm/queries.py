@@ -6,12 +6,16 @@ input row, with digests in place of long results.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnledger.llm.byte_bpe import encode_texts
+from learnledger.llm.conversation_tree import conversation_tree
 from learnledger.llm.decontamination import benchmark_overlaps
 from learnledger.llm.exact_duplicates import equal_text_groups
 from learnledger.llm.near_duplicates import near_duplicate_groups
@@ -127,3 +131,43 @@ def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of equal texts of every document, which of its rows stays, and a digest of the text."""
     groups = equal_text_groups(read_table(spark, source_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
+
+
+LISTED_IDS = 1 << 16
+
+
+def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of each node's list, whose parts arrive in order and are not held."""
+    node, digest = None, None
+    for batch in batches:
+        done = []
+        for depth, conv_id, part in zip(*(batch.column(c).to_pylist() for c in ("depth", "node_conv_id", "part"))):
+            if (depth, conv_id) == node:
+                digest.update(b",")
+            else:
+                if node:
+                    done.append((*node, digest.hexdigest()))
+                node, digest = (depth, conv_id), hashlib.sha256()
+            digest.update(part.encode())
+        yield pa.RecordBatch.from_pylist([dict(zip(DIGEST_COLUMNS, row)) for row in done], schema=_DIGESTS)
+    if node:
+        yield pa.RecordBatch.from_pylist([dict(zip(DIGEST_COLUMNS, (*node, digest.hexdigest())))], schema=_DIGESTS)
+
+
+DIGEST_COLUMNS = ("depth", "conv_id", "ends_sha256")
+_DIGESTS = pa.schema(list(zip(DIGEST_COLUMNS, (pa.int64(), pa.int64(), pa.string()))))
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared beginning of conversations, what its subtree saves, and a digest of those that end there.
+
+    The ids that end at a node are joined in parts of bounded size, and one task reads the parts in order.
+    """
+    nodes, ends = conversation_tree(turns, conversations)
+    parts = ends.groupBy("depth", "node_conv_id", F.floor(F.col("conv_id") / LISTED_IDS).alias("block")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("part"))
+    digests = parts.repartition("depth", "node_conv_id").sortWithinPartitions("depth", "node_conv_id", "block") \
+        .mapInArrow(_digest_lists, "depth long, conv_id long, ends_sha256 string")
+    return nodes.join(digests, ["depth", "conv_id"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
