@@ -18,7 +18,7 @@ def null_safe_key(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_kn", F.col(key).isNull()).withColumn("_kv", F.coalesce(F.col(key), F.lit("")))
 
 
-def null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def null_safe_full_join(left: DataFrame, right: DataFrame, key: str, left_keys: DataFrame | None = None) -> DataFrame:
     """Many-to-many full outer join on ``key`` where NULL matches NULL, safe for hot keys.
 
     Every matching pair becomes one row and unmatched rows of either side are kept, with
@@ -31,6 +31,9 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
     left outer join (every pair, plus left rows without a partner) and a left anti join
     for right rows without a partner. The NULL-matching key is spelled as
     (key IS NULL, coalesce(key, '')) so both are plain equi-joins on non-null columns.
+
+    The second join needs only the keys of ``left``. ``left_keys``, a DataFrame with the same keys that
+    is cheaper to compute, spares a second evaluation of ``left``.
     """
     lcols = list(left.columns)
     rcols = [c for c in right.columns if c != key]
@@ -40,7 +43,8 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
     left_rows = lk.join(rk, keys, "left").select(
         *[F.col(c) for c in lcols], *[F.col(c) for c in rcols],
         F.lit(True).alias("_in_left"), F.coalesce(F.col("_in_right"), F.lit(False)).alias("_in_right"))
-    right_only = rk.join(lk.select(*keys), keys, "left_anti").select(
+    known = lk if left_keys is None else null_safe_key(left_keys, key)
+    right_only = rk.join(known.select(*keys), keys, "left_anti").select(
         *[F.col("_rkey").alias(c) if c == key else F.lit(None).cast(left.schema[c].dataType).alias(c)
           for c in lcols],
         *[F.col(c) for c in rcols],

@@ -204,6 +204,13 @@ def ledger_parts(sources: Sources, programme: Programme = DEFAULT_PROGRAMME) ->
     )
 
 
+def buyer_emails(sources: Sources, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """The distinct e-mails that the ledger has, as stored, from purchases and users alone."""
+    buyers = sponsored_transactions(sources["transactions"], sources["vouchers"], programme).select(
+        F.col("user_serial").alias("serial")).distinct()
+    return buyers.join(sources["users"].select("serial", "email"), "serial", "left").select("email").distinct()
+
+
 def fanout_factor():
     """e x max(1, claims) x max(1, sections) x max(1, contents); NULL without an enrollment row."""
     return F.when(

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from learnledger.session import shared_dir
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with a 1-based rank.
+def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank",
+          within: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows in ``order``, of each group of ``within`` if given, with a 1-based rank.
 
     The limit plans as a per-partition top-k followed by a merge of k rows per partition
-    (TakeOrderedAndProject), so the numbering window only ever sees k rows.
+    (TakeOrderedAndProject), so the numbering window only ever sees k rows. Within groups the planner
+    keeps k rows per group and partition before they are exchanged.
     """
+    if within:
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("int")
+        return df.withColumn(rank_name, rank).where(F.col(rank_name) <= k).select(rank_name, *df.columns)
     head = df.orderBy(*order).limit(k)
     ranked = head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(rank_name, *[c for c in df.columns])

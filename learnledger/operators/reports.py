@@ -4,10 +4,15 @@ Distinct-person counts are computed in two aggregation steps: first one row per
 (group, e-mail) with its flags, then counts per group. Both steps combine map-side,
 so a region or e-mail holding a large share of the rows never lands whole in one task,
 and several conditional distinct counts cost one pass instead of an ``Expand``.
+
+Reports read the combined table itself or its counted form, in which a row stands for ``copies``
+equal rows. ``within`` names columns that divide the rows into views; each view gets its own report.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +24,7 @@ from learnledger.functions.numbers import (
     adoption_ratio, enrollment_pct, exact_mean_of_tenths, tenths, zero_fill,
 )
 from learnledger.operators import filters as flt
-from learnledger.operators.ranking import ordinal, top_k
+from learnledger.operators.ranking import ordinal, running_sums, top_k
 from learnledger.settings import DEFAULT_FILTERS, DEFAULT_PROGRAMME, Filters, Programme
 
 COMPLETE = 100.0
@@ -33,6 +38,11 @@ def is_complete() -> Column:
     return F.coalesce(F.col("progress") == F.lit(COMPLETE), F.lit(False))
 
 
+def copies(df: DataFrame) -> Column:
+    """How many rows of the combined table a row stands for."""
+    return F.col("copies") if "copies" in df.columns else F.lit(1)
+
+
 def _person_flags(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (keys, e-mail), NULL e-mail included, with whether the person enrolled and completed."""
     return df.groupBy(*keys, "email").agg(
@@ -55,37 +65,36 @@ def funnel(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- headline figures
 
-def kpi_summary(combined: DataFrame, filters: Filters = DEFAULT_FILTERS,
-                programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
-    """Headline figures in one row; spend ignores every filter, the rest read the filtered view.
+def headline_totals(df: DataFrame, keep: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Counts and exact sums behind the headline figures over the rows that ``keep`` accepts.
 
-    One scan of the combined table: the filter is evaluated per row inside the
-    aggregates, first per e-mail and then globally.
+    ``spend`` covers every row. The rows are aggregated per e-mail first, then over all of them.
     """
-    keep = flt.predicate(filters)
-    per_email = combined.groupBy("email").agg(
+    n = copies(df)
+    per_email = df.groupBy(*within, "email").agg(
         F.bool_or(keep).alias("seen"),
         F.bool_or(keep & is_enrolled()).alias("enrolled"),
-        F.sum(F.when(keep, tenths("progress"))).alias("progress_tenths"),
-        F.count(F.when(keep, F.col("progress"))).alias("progress_rows"),
-        F.sum(F.when(keep, tenths("duration"))).alias("duration_tenths"),
-        F.count(F.when(keep, F.col("voucher"))).alias("vouchers"),
-        F.sum("price").alias("spend"),
+        F.sum(F.when(keep, tenths("progress") * n)).alias("progress_tenths"),
+        F.sum(F.when(keep & F.col("progress").isNotNull(), n)).alias("progress_rows"),
+        F.sum(F.when(keep, tenths("duration") * n)).alias("duration_tenths"),
+        F.sum(F.when(keep & F.col("voucher").isNotNull(), n)).alias("vouchers"),
+        F.sum(F.col("price") * n).alias("spend"),
     )
     named = F.col("email").isNotNull()
-    totals = per_email.agg(
+    return per_email.groupBy(*within).agg(
         F.count_if(named & F.col("seen")).alias("headcount"),
         F.count_if(named & F.col("enrolled")).alias("enrolled"),
-        F.sum("progress_tenths").alias("progress_tenths"),
-        F.sum("progress_rows").alias("progress_rows"),
-        F.sum("duration_tenths").alias("duration_tenths"),
-        F.sum("vouchers").alias("vouchers"),
-        F.sum("spend").alias("spend"),
+        *[F.sum(c).alias(c) for c in ("progress_tenths", "progress_rows", "duration_tenths", "vouchers", "spend")],
     )
+
+
+def headline_figures(totals: DataFrame, programme: Programme = DEFAULT_PROGRAMME, within: Sequence[str] = ()) -> DataFrame:
+    """The eight headline figures from their totals; a view without rows has zeros."""
     spend = zero_fill("spend")
     return totals.select(
-        F.col("headcount").cast("long").alias("headcount"),
-        F.col("enrolled").cast("long").alias("enrolled"),
+        *within,
+        zero_fill("headcount").alias("headcount"),
+        zero_fill("enrolled").alias("enrolled"),
         enrollment_pct("enrolled", "headcount").alias("enrollment_pct"),
         exact_mean_of_tenths(F.col("progress_tenths"), F.col("progress_rows")).alias("average_progress"),
         (F.coalesce(F.col("duration_tenths"), F.lit(0)).cast("double") / F.lit(36000.0)).alias("learning_hours"),
@@ -95,6 +104,15 @@ def kpi_summary(combined: DataFrame, filters: Filters = DEFAULT_FILTERS,
     )
 
 
+def kpi_summary(combined: DataFrame, filters: Filters = DEFAULT_FILTERS,
+                programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """Headline figures in one row; spend ignores every filter, the rest read the filtered view.
+
+    One scan of the combined table: the filter is evaluated per row inside the aggregates.
+    """
+    return headline_figures(headline_totals(combined, flt.predicate(filters)), programme)
+
+
 def kpi_labels(summary: DataFrame) -> DataFrame:
     """The headline figures as display text."""
     return summary.select(
@@ -111,20 +129,20 @@ def kpi_labels(summary: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- spend over time
 
-def spend_trend(filtered: DataFrame, grain: str = "week") -> DataFrame:
+def spend_trend(filtered: DataFrame, grain: str = "week", within: Sequence[str] = ()) -> DataFrame:
     """Spend per non-empty week (Monday to Sunday) or calendar month of purchase, time-ordered."""
     if grain not in ("week", "month"):
         raise ValueError("grain must be 'week' or 'month'")
     start = week_start("enroll_date") if grain == "week" else month_start("enroll_date")
     per_period = (
         filtered.where(F.col("enroll_date").isNotNull())
-        .groupBy(start.alias("period_start"))
-        .agg(zero_fill(F.sum("price")).alias("spend"))
+        .groupBy(*within, start.alias("period_start"))
+        .agg(zero_fill(F.sum(F.col("price") * copies(filtered))).alias("spend"))
     )
     label = week_label("period_start") if grain == "week" else month_label("period_start")
     return per_period.select(
-        "period_start", label.alias("period"), "spend", compact_amount(F.col("spend")).alias("label")
-    ).orderBy("period_start")
+        *within, "period_start", label.alias("period"), "spend", compact_amount(F.col("spend")).alias("label")
+    ).orderBy(*within, "period_start")
 
 
 def cumulative_budget_burn(combined: DataFrame, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
@@ -138,7 +156,7 @@ def cumulative_budget_burn(combined: DataFrame, programme: Programme = DEFAULT_P
     daily = (
         combined.where(F.col("enroll_date").isNotNull() & F.col("price").isNotNull())
         .groupBy(F.to_date("enroll_date").alias("day"))
-        .agg(F.sum("price").cast("long").alias("spend"))
+        .agg(F.sum(F.col("price") * copies(combined)).cast("long").alias("spend"))
     )
     running = F.sum("spend").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
     return daily.select(
@@ -166,7 +184,8 @@ def budget_by_region(combined: DataFrame, budgets: DataFrame) -> DataFrame:
 
     Each side is reduced to one row per region before they meet.
     """
-    spent = combined.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum("price").alias("spend"))
+    spent = combined.where(F.col("region").isNotNull()).groupBy("region").agg(
+        F.sum(F.col("price") * copies(combined)).alias("spend"))
     given = budgets.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum("amount").alias("allocated"))
     both = given.join(spent, "region", "full").select(
         "region", zero_fill("allocated").alias("allocated"), zero_fill("spend").alias("spend"))
@@ -177,11 +196,11 @@ def budget_by_region(combined: DataFrame, budgets: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rankings
 
-def learners_by(filtered: DataFrame, key: str) -> DataFrame:
+def learners_by(filtered: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Distinct non-null e-mails per non-null value of ``key``."""
     return (
         filtered.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(*within, key)
         .agg(F.count_distinct("email").alias("learners"))
     )
 
@@ -195,56 +214,61 @@ def learners_by_key(filtered: DataFrame) -> DataFrame:
         F.count_distinct("email").alias("learners"))
 
 
-def top_titles(filtered: DataFrame, k: int = 10) -> DataFrame:
+def top_titles(filtered: DataFrame, k: int = 10, within: Sequence[str] = ()) -> DataFrame:
     """The k titles with the most distinct learners, ties by title."""
-    return top_k(learners_by(filtered, "title"), [F.desc("learners"), F.asc("title")], k)
+    return top_k(learners_by(filtered, "title", within), [F.desc("learners"), F.asc("title")], k, within=within)
 
 
-def top_categories(filtered: DataFrame, k: int = 10) -> DataFrame:
+def top_categories(filtered: DataFrame, k: int = 10, within: Sequence[str] = ()) -> DataFrame:
     """The k categories with the most distinct learners, ties by name."""
-    return top_k(learners_by(filtered, "category_name"), [F.desc("learners"), F.asc("category_name")], k)
+    return top_k(learners_by(filtered, "category_name", within), [F.desc("learners"), F.asc("category_name")], k, within=within)
 
 
-def region_adoption(filtered: DataFrame, k: int = 20) -> DataFrame:
+def region_adoption(filtered: DataFrame, k: int = 20, within: Sequence[str] = ()) -> DataFrame:
     """The k regions with the largest headcount: enrolled, completed people and adoption ratio."""
-    per_region = funnel(filtered.where(F.col("region").isNotNull()), ["region"]).withColumn(
+    per_region = funnel(filtered.where(F.col("region").isNotNull()), [*within, "region"]).withColumn(
         "adoption", adoption_ratio("enrolled", "headcount"))
-    return top_k(per_region, [F.desc("headcount"), F.asc("region")], k)
+    return top_k(per_region, [F.desc("headcount"), F.asc("region")], k, within=within)
 
 
-def titles_by_spend(filtered: DataFrame) -> DataFrame:
+def titles_by_spend(filtered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every title with learners, mean list price and total spend, by spend descending.
 
     ``ordinal`` is the title's position in ascending title order, not its spend rank.
     """
+    n = copies(filtered)
     per_title = (
         filtered.where(F.col("title").isNotNull())
-        .groupBy("title")
+        .groupBy(*within, "title")
         .agg(
             F.count_distinct("email").alias("learners"),
-            F.sum("price").alias("_sum"),
-            F.count("price").alias("_n"),
+            F.sum(F.col("price") * n).alias("_sum"),
+            F.sum(F.when(F.col("price").isNotNull(), n)).alias("_n"),
         )
         .select(
-            "title", "learners",
+            *within, "title", "learners",
             F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")).alias("mean_price"),
             zero_fill("_sum").alias("spend"),
         )
     )
-    numbered = ordinal(per_title, "title")
-    return numbered.select("ordinal", "title", "learners", "mean_price", "spend").orderBy(
-        F.desc("spend"), F.asc("title"))
+    if within:
+        numbered = running_sums(per_title, within, ["title"], {"ordinal": F.lit(1)}).withColumn("ordinal", F.col("ordinal").cast("int"))
+    else:
+        numbered = ordinal(per_title, "title")
+    return numbered.select(*within, "ordinal", "title", "learners", "mean_price", "spend").orderBy(
+        *within, F.desc("spend"), F.asc("title"))
 
 
-def top_learners(filtered: DataFrame, k: int = 10) -> DataFrame:
+def top_learners(filtered: DataFrame, k: int = 10, within: Sequence[str] = ()) -> DataFrame:
     """The k (name, region) groups with the most completed rows; namesakes in a region merge."""
+    n = copies(filtered)
     per_learner = (
         filtered.where(F.col("name").isNotNull() & F.col("region").isNotNull())
-        .groupBy("name", "region")
-        .agg(F.count("title").alias("titles"), F.count_if(is_complete()).alias("completed"))
-        .select("name", "region", zero_fill("titles").alias("titles"), zero_fill("completed").alias("completed"))
+        .groupBy(*within, "name", "region")
+        .agg(F.sum(F.when(F.col("title").isNotNull(), n)).alias("titles"), F.sum(F.when(is_complete(), n)).alias("completed"))
+        .select(*within, "name", "region", zero_fill("titles").alias("titles"), zero_fill("completed").alias("completed"))
     )
-    return top_k(per_learner, [F.desc("completed"), F.asc("name"), F.asc("region")], k)
+    return top_k(per_learner, [F.desc("completed"), F.asc("name"), F.asc("region")], k, within=within)
 
 
 def progress_detail(filtered: DataFrame) -> DataFrame:
@@ -299,7 +323,7 @@ def region_monthly_funnel(combined: DataFrame) -> DataFrame:
         .withColumn("month", month_start("enroll_date"))
     per_person = rows.groupBy("region", "month", "email").agg(
         F.bool_or(is_enrolled()).alias("enrolled"), F.bool_or(is_complete()).alias("completed"),
-        F.sum("price").alias("spend"))
+        F.sum(F.col("price") * copies(combined)).alias("spend"))
     named = F.col("email").isNotNull()
     return per_person.groupBy("region", "month").agg(
         F.count_if(named & F.col("enrolled")).cast("long").alias("enrolled"),

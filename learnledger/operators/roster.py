@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +33,38 @@ def roster_clean(roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME) ->
         "email", *[c for c in roster.columns if c != "email"])
 
 
-def _reconcile(ledger: DataFrame, roster: DataFrame, programme: Programme) -> DataFrame:
+def _reconcile(ledger: DataFrame, right: DataFrame, programme: Programme, emails: DataFrame | None) -> DataFrame:
     require_email(ledger, "ledger")
-    require_email(roster, "roster")
     left = clean_emails(ledger, programme.staff_domain)
-    right = clean_emails(roster, programme.staff_domain).select("email", *ROSTER_COLUMNS)
-    return null_safe_full_join(left, right, "email")
+    keys = None if emails is None else clean_emails(emails.select("email"), programme.staff_domain)
+    return null_safe_full_join(left, right, "email", keys)
 
 
-def combined_table(ledger: DataFrame, roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+def combined_table(ledger: DataFrame, roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME,
+                   emails: DataFrame | None = None) -> DataFrame:
     """Full outer join of ledger and roster on cleaned e-mail, NULL matching NULL.
 
     Every matching pair is one row (a roster e-mail listed twice doubles that person's
     ledger rows), and unmatched rows of either side are kept with the other side NULL.
+    ``emails`` may give the ledger's e-mails from a cheaper source than the ledger.
     """
-    joined = _reconcile(ledger, roster, programme)
+    joined = _reconcile(ledger, roster_clean(roster, programme).select("email", *ROSTER_COLUMNS), programme, emails)
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COMBINED_SCHEMA.fields])
 
 
+def counted_table(ledger: DataFrame, roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME,
+                  roster_columns: Sequence[str] = ("region",), emails: DataFrame | None = None) -> DataFrame:
+    """The combined table with equal roster rows counted instead of repeated, for reports that aggregate.
+
+    Of the roster only ``roster_columns`` remain, and ``copies`` tells how many rows of the combined table a row
+    stands for. NULL and blank e-mails, which pair each ledger row with each such roster row, give as
+    many rows per purchase as there are regions, whatever the size of the roster.
+    """
+    counted = roster_clean(roster, programme).groupBy("email", *roster_columns).agg(F.count(F.lit(1)).alias("copies"))
+    joined = _reconcile(ledger, counted, programme, emails)
+    return joined.withColumn("copies", F.coalesce("copies", F.lit(1))).select(*ledger.columns, *roster_columns, "copies")
+
+
 def reconciliation_counts(ledger: DataFrame, roster: DataFrame,
                           programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
     """Paired, ledger-only and roster-only rows of the combined table, without building it.

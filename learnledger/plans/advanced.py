@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnledger.operators import approx as apx
 from learnledger.operators import graph
-from learnledger.plans.programme import combined_of, sources
+from learnledger.plans.programme import combined_of, counted_of, sources
 from learnledger.session import shared_dir
 
 
 def approx_learners_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct enrolled learners per region (HyperLogLog++)."""
-    return apx.approx_learners_by_region(combined_of(spark, source_dir))
+    return apx.approx_learners_by_region(counted_of(spark, source_dir))
 
 
 def approx_daily_active(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def refresh_snapshot(spark: SparkSession, source_dir: str, store_dir: str | None
     if current is not None and _micros(now) - current.id < ttl * 1_000_000:
         return spark.read.parquet(f"{current.path}/data")
     src = validated_sources(spark, source_dir)
-    combined = ros.combined_table(led.enrollment_ledger(src, programme), src["roster"], programme)
+    path = work_path(spark, "ledger", unique=True)
+    led.enrollment_ledger(src, programme).write.parquet(path)
+    combined = ros.combined_table(spark.read.parquet(path), src["roster"], programme)
     return store.publish(combined, store_dir, _micros(now))
 
 

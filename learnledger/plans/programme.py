@@ -38,7 +38,17 @@ def combined_of(spark: SparkSession, source_dir: str, programme: Programme = DEF
     if combined is not None:
         return combined
     src = sources(spark, source_dir)
-    return ros.combined_table(led.enrollment_ledger(src, programme), src["roster"], programme)
+    return ros.combined_table(led.enrollment_ledger(src, programme), src["roster"], programme, led.buyer_emails(src, programme))
+
+
+def counted_of(spark: SparkSession, source_dir: str, combined: DataFrame | None = None,
+               roster_columns: tuple[str, ...] = ("region",), programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """The combined table with equal roster rows counted, for reports that aggregate, or ``combined`` if it is given."""
+    if combined is not None:
+        return combined
+    src = sources(spark, source_dir)
+    return ros.counted_table(led.enrollment_ledger(src, programme), src["roster"], programme, roster_columns,
+                             led.buyer_emails(src, programme))
 
 
 def filtered_of(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
@@ -47,6 +57,12 @@ def filtered_of(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT
     return flt.apply_filters(combined_of(spark, source_dir, combined=combined), filters)
 
 
+def counted_view(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
+                 combined: DataFrame | None = None) -> DataFrame:
+    """The rows that pass the report filters, for reports that aggregate."""
+    return flt.apply_filters(counted_of(spark, source_dir, combined), filters)
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table."""
     df.write.mode("overwrite").parquet(path)
@@ -61,8 +77,12 @@ def enrollment_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def combined_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The combined table, stored as a snapshot and read back."""
-    return store(combined_of(spark, source_dir), work_path(spark, "combined", unique=True))
+    """The combined table, stored as a snapshot and read back.
+
+    The ledger is stored first, since the match with the roster reads it twice.
+    """
+    combined = ros.combined_table(enrollment_ledger(spark, source_dir), sources(spark, source_dir)["roster"])
+    return store(combined, work_path(spark, "combined", unique=True))
 
 
 def filtered_listing(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
@@ -110,7 +130,7 @@ def duration_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                 combined: DataFrame | None = None) -> DataFrame:
     """The eight headline figures in one row; spend ignores the filters, everything else reads the filtered view."""
-    return rep.kpi_summary(combined_of(spark, source_dir, combined=combined), filters)
+    return rep.kpi_summary(counted_of(spark, source_dir, combined), filters)
 
 
 def kpi_labels(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
@@ -122,43 +142,43 @@ def kpi_labels(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_
 def spend_trend_weekly(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                        combined: DataFrame | None = None) -> DataFrame:
     """List-price spend per Monday-to-Sunday week of purchase with a compact label."""
-    return rep.spend_trend(filtered_of(spark, source_dir, filters, combined), "week")
+    return rep.spend_trend(counted_view(spark, source_dir, filters, combined), "week")
 
 
 def spend_trend_monthly(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                         combined: DataFrame | None = None) -> DataFrame:
     """List-price spend per calendar month of purchase with a compact label."""
-    return rep.spend_trend(filtered_of(spark, source_dir, filters, combined), "month")
+    return rep.spend_trend(counted_view(spark, source_dir, filters, combined), "month")
 
 
 def region_adoption(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                     combined: DataFrame | None = None) -> DataFrame:
     """Flagship report: the 20 largest regions with employees, enrolled and completing people and adoption."""
-    return rep.region_adoption(filtered_of(spark, source_dir, filters, combined))
+    return rep.region_adoption(counted_view(spark, source_dir, filters, combined))
 
 
 def top_titles(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                combined: DataFrame | None = None) -> DataFrame:
     """The ten course titles with the most distinct learners."""
-    return rep.top_titles(filtered_of(spark, source_dir, filters, combined))
+    return rep.top_titles(counted_view(spark, source_dir, filters, combined))
 
 
 def top_categories(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                    combined: DataFrame | None = None) -> DataFrame:
     """The ten course categories with the most distinct learners."""
-    return rep.top_categories(filtered_of(spark, source_dir, filters, combined))
+    return rep.top_categories(counted_view(spark, source_dir, filters, combined))
 
 
 def titles_by_spend(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                     combined: DataFrame | None = None) -> DataFrame:
     """Every title with learners, mean list price and spend, by spend; ``ordinal`` is the title's alphabetical position."""
-    return rep.titles_by_spend(filtered_of(spark, source_dir, filters, combined))
+    return rep.titles_by_spend(counted_view(spark, source_dir, filters, combined))
 
 
 def top_learners(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                  combined: DataFrame | None = None) -> DataFrame:
     """The ten (name, region) groups with the most completed course rows."""
-    return rep.top_learners(filtered_of(spark, source_dir, filters, combined))
+    return rep.top_learners(counted_view(spark, source_dir, filters, combined))
 
 
 def progress_detail(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
@@ -170,13 +190,13 @@ def progress_detail(spark: SparkSession, source_dir: str, filters: Filters = DEF
 def filter_options(spark: SparkSession, source_dir: str,
                    combined: DataFrame | None = None) -> DataFrame:
     """The values the region and category pickers offer."""
-    return rep.filter_options(combined_of(spark, source_dir, combined=combined))
+    return rep.filter_options(counted_of(spark, source_dir, combined))
 
 
 def learners_by_key(spark: SparkSession, source_dir: str, filters: Filters = DEFAULT_FILTERS,
                     combined: DataFrame | None = None) -> DataFrame:
     """Distinct learners per title, category and region, without a limit."""
-    return rep.learners_by_key(filtered_of(spark, source_dir, filters, combined))
+    return rep.learners_by_key(counted_view(spark, source_dir, filters, combined))
 
 
 # ---------------------------------------------------------------- unfiltered analyses
@@ -190,19 +210,19 @@ def learner_scorecard(spark: SparkSession, source_dir: str,
 def work_unit_adoption(spark: SparkSession, source_dir: str,
                        combined: DataFrame | None = None) -> DataFrame:
     """Employees, enrolled and completing people and adoption for every work unit."""
-    return rep.work_unit_adoption(combined_of(spark, source_dir, combined=combined))
+    return rep.work_unit_adoption(counted_of(spark, source_dir, combined, ("work_unit",)))
 
 
 def region_category_matrix(spark: SparkSession, source_dir: str,
                            combined: DataFrame | None = None) -> DataFrame:
     """Learners, purchases and completers for every region and category pair."""
-    return rep.region_category_matrix(combined_of(spark, source_dir, combined=combined))
+    return rep.region_category_matrix(counted_of(spark, source_dir, combined))
 
 
 def region_monthly_funnel(spark: SparkSession, source_dir: str,
                           combined: DataFrame | None = None) -> DataFrame:
     """Enrolled and completing people and spend per region and month of purchase."""
-    return rep.region_monthly_funnel(combined_of(spark, source_dir, combined=combined))
+    return rep.region_monthly_funnel(counted_of(spark, source_dir, combined))
 
 
 def learners_off_roster(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +234,7 @@ def learners_off_roster(spark: SparkSession, source_dir: str) -> DataFrame:
 def cumulative_budget_burn(spark: SparkSession, source_dir: str,
                            combined: DataFrame | None = None) -> DataFrame:
     """Daily spend with its running total and the budget left."""
-    return rep.cumulative_budget_burn(combined_of(spark, source_dir, combined=combined))
+    return rep.cumulative_budget_burn(counted_of(spark, source_dir, combined))
 
 
 def budget_exhaustion_date(spark: SparkSession, source_dir: str,
@@ -226,7 +246,7 @@ def budget_exhaustion_date(spark: SparkSession, source_dir: str,
 def budget_by_region(spark: SparkSession, source_dir: str, combined: DataFrame | None = None) -> DataFrame:
     """Spend of every region against the budget allocated to it."""
     budgets = spark.read.parquet(source_path(source_dir, "region_budgets"))
-    return rep.budget_by_region(combined_of(spark, source_dir, combined=combined), budgets)
+    return rep.budget_by_region(counted_of(spark, source_dir, combined), budgets)
 
 
 def roster_region_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
