@@ -39,7 +39,8 @@ def fingerprints(src: Sources) -> DataFrame:
     parts = []
     for table, keys, _ in FINGERPRINTS:
         df = src[table].dropna(subset=list(keys))
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        # A hash skips NULLs, so where they stand is hashed as well.
+        row_hash = F.xxhash64(*df.columns, F.array(*[F.col(c).isNull() for c in df.columns]))
         second = F.col(keys[1]) if len(keys) > 1 else F.lit(0).cast("long")
         # Terms below 2**31 keep the sum inside a long for up to 2**32 rows per key.
         parts.append(df.groupBy(F.col(keys[0]).alias("key"), second.alias("second_key")).agg(

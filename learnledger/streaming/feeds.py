@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from learnledger.schemas import SOURCE_SCHEMAS
 from learnledger.session import work_path
+from learnledger.sources import store
 
 
 def feed_path(source_dir: str, table: str) -> str:
@@ -30,21 +31,39 @@ def feed(spark: SparkSession, source_dir: str, table: str, files_per_batch: int
     )
 
 
+def delivered_files(spark: SparkSession, source_dir: str, table: str) -> dict[str, str]:
+    """The files of a feed, each with its size, time and, where the file system keeps one, its checksum."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(feed_path(source_dir, table))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = {}
+    for found in fs.globStatus(pattern) or []:
+        for f in fs.listStatus(found.getPath()) if found.isDirectory() else [found]:
+            if not f.getPath().getName().startswith(("_", ".")):
+                state = f.getLen(), f.getModificationTime(), fs.getFileChecksum(f.getPath())
+                files[f.getPath().toString()] = " ".join(map(str, state))
+    return files
+
+
 def stream_dir(spark: SparkSession, kind: str, source_dir: str, table: str) -> str:
     """The folder that holds the checkpoint and the results of one kind of stream over a feed.
 
-    It is the same for every run while deliveries are added, so a later run resumes. It is
-    named after the feed's folder and the time of its oldest file: a feed that was replaced
-    as a whole starts anew.
+    It is the same for every run while deliveries are only added, so a later run resumes. When a file
+    of an earlier run has changed or is gone, the stream starts anew in a folder of its own, since
+    Spark does not read a known path again. A file replaced by one of equal size and time is
+    noticed only where the file system keeps checksums.
     """
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(feed_path(source_dir, table))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    times = []
-    for found in fs.globStatus(pattern) or []:
-        files = fs.listStatus(found.getPath()) if found.isDirectory() else [found]
-        times += [f.getModificationTime() for f in files if not f.getPath().getName().startswith(("_", "."))]
-    name = f"{source_dir.rstrip('/')} {min(times, default=0)}"
-    return work_path(spark, "streams", kind, hashlib.sha1(name.encode()).hexdigest()[:16])
+    base = work_path(spark, "streams", kind, hashlib.sha1(f"{source_dir.rstrip('/')} {table}".encode()).hexdigest()[:16])
+    files, last = delivered_files(spark, source_dir, table), store.latest(spark, f"{base}/feeds")
+    seen = {} if last is None else {r.path: r for r in spark.read.parquet(f"{last.path}/data").collect()}
+    start = next((r.start for r in seen.values()), None)
+    if start is not None and seen.keys() <= files.keys() and all(files[path] == r.state for path, r in seen.items()):
+        if len(seen) == len(files):
+            return f"{base}/{start}"
+    else:
+        start = f"start-{store.next_id(spark, f'{base}/feeds')}"
+    rows = spark.createDataFrame([(path, state, start) for path, state in files.items()], "path string, state string, start string")
+    store.publish(rows, f"{base}/feeds", store.next_id(spark, f"{base}/feeds"))
+    return f"{base}/{start}"
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:

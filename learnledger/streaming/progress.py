@@ -11,69 +11,30 @@ from learnledger.schemas import SOURCE_SCHEMAS
 from learnledger.sources import store
 from learnledger.streaming.feeds import feed, feed_path, run_to_end, stream_dir
 
-# Deltas merged into the stored table before it is compacted into a new base.
-COMPACT_EVERY = 16
-
-
-def _write_delta(spark: SparkSession, deltas: str, rows: DataFrame) -> None:
-    """Commit one micro-batch's rows as a delta; a replayed batch adds the same rows once more."""
-    store.publish(rows, deltas, store.next_id(spark, deltas))
-
-
-def current_progress(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stored progress table: latest row per key over the newest base and the deltas after it."""
-    columns = SOURCE_SCHEMAS["course_user_progress"].fieldNames()
-    base = store.latest(spark, f"{table}/base")
-    floor = base.id if base is not None else -1
-    parts = [spark.read.parquet(f"{v.path}/data") for v in store.versions(spark, f"{table}/deltas") if v.id > floor]
-    if base is not None:
-        parts.insert(0, spark.read.parquet(f"{base.path}/data"))
-    if not parts:
-        return None
-    rows = parts[0].select(*columns)
-    for part in parts[1:]:
-        rows = rows.unionByName(part.select(*columns))
-    return latest_progress(rows)
-
-
-def compact(spark: SparkSession, table: str) -> None:
-    """Fold the deltas into a new base once COMPACT_EVERY of them have accumulated.
-
-    The base takes the id of the newest delta that no stopped compaction has used. Deltas above
-    that id are read once more on top of the base, which changes nothing.
-    """
-    base = store.latest(spark, f"{table}/base")
-    floor = base.id if base is not None else -1
-    pending = [v for v in store.versions(spark, f"{table}/deltas") if v.id > floor]
-    free = [v.id for v in pending if not store.exists(spark, store.version_path(f"{table}/base", v.id))]
-    if len(pending) >= COMPACT_EVERY and free:
-        store.publish(current_progress(spark, table), f"{table}/base", free[-1])
+# Deliveries taken together, since every batch writes the table anew.
+FILES_PER_BATCH = 1000
 
 
 def stream_progress_latest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain the current progress table from the progress feed.
 
-    Each micro-batch is reduced to its latest row per (user, course, content) (latest
-    updated_at, ties by larger serial) and appended as a committed delta, so the work follows
-    the batch and not the table. Readers take the latest row per key over the base and the
-    deltas, which are compacted into a new base every COMPACT_EVERY batches. Redelivered rows
-    and rows older than the stored one change nothing, and a batch replayed after a restart
-    writes a second delta with the same rows, which the latest-row rule absorbs.
+    Every micro-batch joins the stored table, and the latest row per (user, course, content) (latest
+    updated_at, ties by larger serial) goes into the table's next version. Redelivered rows, rows older
+    than the stored one and a batch replayed after a restart therefore change nothing.
     """
     work_dir = work_dir or stream_dir(spark, "progress_latest", source_dir, "course_user_progress")
     table = f"{work_dir}/current"
-    columns = SOURCE_SCHEMAS["course_user_progress"].fieldNames()
-    changes = feed(spark, source_dir, "course_user_progress")
+    schema = SOURCE_SCHEMAS["course_user_progress"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_delta(spark, f"{table}/deltas", latest_progress(batch).select(*columns))
-        compact(spark, table)
+        stored = store.read_latest(spark, table)
+        rows = batch if stored is None else batch.unionByName(stored)
+        store.publish(latest_progress(rows).select(*schema.fieldNames()), table, store.next_id(spark, table))
 
+    changes = feed(spark, source_dir, "course_user_progress", FILES_PER_BATCH)
     run_to_end(changes.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
-    current = current_progress(spark, table)
-    if current is None:
-        current = spark.createDataFrame([], SOURCE_SCHEMAS["course_user_progress"])
-    return current.select(*columns)
+    current = store.read_latest(spark, table)
+    return spark.createDataFrame([], schema) if current is None else current
 
 
 def stream_weekly_active(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,11 @@ def _deleted_progress(rows):
     rows["course_user_progress"] = rows["course_user_progress"][1:]
 
 
-@pytest.mark.parametrize("change", [_changed_flag, _late_claim, _deleted_progress])
+def _email_as_phone(rows):
+    rows["users"] = [(*r[:2], r[3], None, *r[4:]) for r in rows["users"]]
+
+
+@pytest.mark.parametrize("change", [_changed_flag, _late_claim, _deleted_progress, _email_as_phone])
 def test_changes_without_a_recent_time_reach_the_stored_ledger(spark, change):
     state, old, new = tempfile.mkdtemp(prefix="state-"), golden_rows(), golden_rows()
     change(new)
@@ -106,16 +110,38 @@ def test_streams_read_folders_and_resume_from_their_own_folder(spark, folders, t
         compare(stream(spark, folders), sql, table_dir)
 
 
+STREAMS = [(pu.stream_daily_sponsored, "transactions"), (pu.stream_budget_alerts, "transactions"),
+           (sp.stream_progress_latest, "course_user_progress"), (sp.stream_weekly_active, "course_user_progress")]
+
+
+@pytest.mark.parametrize("stream,table", STREAMS)
+def test_streams_start_anew_on_a_replaced_file_of_equal_time(spark, table_dir, stream, table):
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    rows = pq.read_table(os.path.join(table_dir, f"{table}.parquet"))
+
+    def deliver(name, part):
+        path = os.path.join(feed_dir, f"{name}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (0, 0))
+
+    for name in {"vouchers", "courses"}:
+        deliver(name, pq.read_table(os.path.join(table_dir, f"{name}.parquet")))
+    results = []
+    for name, part in ((table, rows), (table, rows.slice(0, len(rows) // 2)), (f"{table}-2", rows.slice(len(rows) // 2))):
+        deliver(name, part)
+        results.append(sorted(map(str, stream(spark, feed_dir).collect())))
+    assert results[0] == results[2] != results[1]
+
+
 def test_late_progress_reads_folders(spark, folders, table_dir):
     one, many = (sorted(map(tuple, sp.stream_late_progress(spark, d).collect())) for d in (table_dir, folders))
     assert one == many and one
 
 
-def test_a_write_that_stopped_halfway_does_not_block_the_next_run(spark, folders, table_dir, monkeypatch):
-    monkeypatch.setattr(sp, "COMPACT_EVERY", 2)
+def test_a_write_that_stopped_halfway_does_not_block_the_next_run(spark, folders, table_dir):
     work = tempfile.mkdtemp(prefix="stopped-")
     half = spark.range(1)
-    for table in ("daily", "emitted", "alerts", "current/deltas", "current/base"):
+    for table in ("daily", "emitted", "alerts"):
         for version in (1, 2):
             store.write_version(half, os.path.join(work, table), version, "data")
     compare(pu.stream_daily_sponsored(spark, folders, work), streams_sql.STREAM_DAILY_SPONSORED_SQL, table_dir)
@@ -124,9 +150,9 @@ def test_a_write_that_stopped_halfway_does_not_block_the_next_run(spark, folders
     compare(pu.stream_budget_alerts(spark, folders, other), streams_sql.STREAM_BUDGET_ALERTS_SQL, table_dir)
     third = tempfile.mkdtemp(prefix="stopped-")
     for version in (1, 2):
-        store.write_version(half, os.path.join(third, "current", "base"), version, "data")
+        store.write_version(half, os.path.join(third, "current"), version, "data")
     compare(sp.stream_progress_latest(spark, folders, third), streams_sql.STREAM_PROGRESS_LATEST_SQL, table_dir)
-    assert store.latest(spark, os.path.join(third, "current", "base")).id == 3
+    assert store.latest(spark, os.path.join(third, "current")).id == 3
 
 
 def _plan(df) -> str:

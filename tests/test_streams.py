@@ -81,14 +81,14 @@ def test_late_rows_against_a_scan_in_file_order(spark, table_dir):
     assert got == expected
 
 
-def test_progress_table_compacts_deltas(spark, table_dir, monkeypatch):
-    monkeypatch.setattr(sp, "COMPACT_EVERY", 2)
+def test_every_batch_gives_the_progress_table_a_version(spark, table_dir, monkeypatch):
+    monkeypatch.setattr(sp, "FILES_PER_BATCH", 1)
     feed_dir, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
     for part in range(4):
         _deliver(table_dir, feed_dir, "course_user_progress", 4, part)
         latest = sp.stream_progress_latest(spark, feed_dir, work)
     from learnledger.sources import store
-    assert store.latest(spark, os.path.join(work, "current", "base")) is not None
+    assert len(store.versions(spark, os.path.join(work, "current"))) == 4
     compare(latest, streams_sql.STREAM_PROGRESS_LATEST_SQL, table_dir)
 
 
