@@ -28,8 +28,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 NO_RANK = np.int32(2**31 - 1)
 MATRIX_CELLS = 1 << 18
 LONGEST_ROW = 512
-# Chunks that a worker process remembers between batches; they take about 80 MB.
+# Chunks that a worker process remembers between batches, about 80 MB of words; texts without spaces
+# are chunks of their own, so their bytes are limited too.
 KNOWN_CHUNKS = 150_000
+KNOWN_BYTES = 32 << 20
 PART_BYTES = 1 << 20
 SEGMENT_CHARS = 1 << 20
 
@@ -96,6 +98,7 @@ class ByteBpe:
         # Little-endian ids of chunks that begin a text, and of chunks that follow a cut.
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     @cached_property
     def pairs(self) -> PairTable:
@@ -187,7 +190,8 @@ class ByteBpe:
         new = [(chunk, self.split.findall(before + chunk)) for chunk in chunks.difference(known)]
         ids = self._encode_pieces(set().union(*(pieces for _, pieces in new)))
         for chunk, pieces in new:
-            known[chunk] = b"".join([ids[p] for p in pieces])
+            known[chunk] = coded = b"".join([ids[p] for p in pieces])
+            self.known_bytes += len(chunk) + len(coded)
 
     def _segments(self, text: str) -> Iterator[str]:
         """The text in stretches of about a million characters that begin where a piece begins."""
@@ -202,9 +206,10 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, without special tokens. New pieces of all texts share the matrices."""
-        if len(self.first) + len(self.later) > KNOWN_CHUNKS:
+        if len(self.first) + len(self.later) > KNOWN_CHUNKS or self.known_bytes > KNOWN_BYTES:
             self.first.clear()
             self.later.clear()
+            self.known_bytes = 0
         chunks = [_CUT.split(text) for text in texts]
         starts = [parts.pop(0) for parts in chunks]
         self._learn(self.first, set(starts), "")

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from learnledger.llm.components import connected_components
 from learnledger.llm.fingerprints import simhash
+from learnledger.llm.names import unused_names
 from learnledger.session import shared_dir
 
 HALF_BITS = 32
 LOW, HIGH = 0, 1
-# The fingerprint's column beside a document's own columns.
-PRINT = "_fingerprint"
 
 
 def _ball(radius: int) -> list[int]:
@@ -90,15 +89,16 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     belong to no group and all stay.
     """
     shared_dir(docs.sparkSession)
+    print_col, = unused_names(docs, "fingerprint")
     prints = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias(id_col), simhash(F.col(text_col), shingle_words).alias(PRINT)).checkpoint()
-    entries = prints.groupBy(PRINT).agg(F.min(id_col).alias(id_col)).checkpoint()
+        F.col(id_col).cast("long").alias(id_col), simhash(F.col(text_col), shingle_words).alias(print_col)).checkpoint()
+    entries = prints.groupBy(print_col).agg(F.min(id_col).alias(id_col)).checkpoint()
     # An id may stand for several texts, so the fingerprints themselves are the nodes.
-    nodes = entries.select(F.col(PRINT).alias("node"), F.col(PRINT).alias("fingerprint"))
-    linked = connected_components(fingerprint_links(nodes, max_distance)).withColumnRenamed("node", PRINT) \
-        .join(entries, PRINT).checkpoint()
-    first = linked.groupBy("component").agg(F.min(F.struct(id_col, PRINT)).alias("first")).select(f"first.{PRINT}")
-    kept = entries.join(linked.join(first, PRINT, "left_anti"), PRINT, "left_anti").select(id_col, PRINT)
+    nodes = entries.select(F.col(print_col).alias("node"), F.col(print_col).alias("fingerprint"))
+    linked = connected_components(fingerprint_links(nodes, max_distance)).withColumnRenamed("node", print_col) \
+        .join(entries, print_col).checkpoint()
+    first = linked.groupBy("component").agg(F.min(F.struct(id_col, print_col)).alias("first")).select(f"first.{print_col}")
+    kept = entries.join(linked.join(first, print_col, "left_anti"), print_col, "left_anti").select(id_col, print_col)
     decided = prints.select(id_col, F.lit(1).alias("rows"), F.lit(0).alias("kept")) \
         .unionByName(kept.select(id_col, F.lit(0).alias("rows"), F.lit(1).alias("kept"))) \
         .groupBy(id_col).agg(F.sum("rows").alias("rows"), F.sum("kept").alias("kept")).checkpoint()
@@ -106,6 +106,6 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     repeated = decided.where("kept > 0 and rows > 1").select(id_col)
     if repeated.isEmpty():
         return docs.join(copies, id_col, "left_anti")
-    single = docs.join(repeated, id_col, "left_semi").withColumn(PRINT, simhash(F.col(text_col), shingle_words)) \
-        .dropDuplicates([id_col, PRINT]).join(kept, [id_col, PRINT], "left_semi").select(*docs.columns)
+    single = docs.join(repeated, id_col, "left_semi").withColumn(print_col, simhash(F.col(text_col), shingle_words)) \
+        .dropDuplicates([id_col, print_col]).join(kept, [id_col, print_col], "left_semi").select(*docs.columns)
     return docs.join(copies.unionByName(repeated), id_col, "left_anti").unionByName(single)

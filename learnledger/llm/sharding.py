@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from learnledger.llm.names import unused_names
+
 BUCKETS = 1024
 _HASH_BITS = 53
 
@@ -42,16 +44,16 @@ def number_slots(df: DataFrame, group_col: str, key_col: str, slot_col: str = "s
     part, and each part starts where the part before it ends. Only the counts of the parts,
     at most ``buckets`` a group, are added up together. Repeated keys get numbers of their own.
     """
-    parts = df.withColumn("_part", F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int"))
-    counts = parts.groupBy(group_col, "_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(F.col(group_col).alias("_group"), F.col("_part").alias("_of"),
-                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(group_col, "_part").orderBy(key_col)
-    numbered = parts.withColumn("_row", F.row_number().over(within))
-    return numbered.join(starts, numbered[group_col].eqNullSafe(starts["_group"]) & (F.col("_part") == F.col("_of"))) \
-        .withColumn(slot_col, F.col("_start") + F.col("_row") - 1) \
-        .drop("_part", "_row", "_group", "_of", "_start")
+    part, rows, row, group, of, start = unused_names(df, "_part", "_rows", "_row", "_group", "_of", "_start")
+    parts = df.withColumn(part, F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int"))
+    counts = parts.groupBy(group_col, part).agg(F.count(F.lit(1)).alias(rows))
+    before = Window.partitionBy(group_col).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col(group_col).alias(group), F.col(part).alias(of),
+                           F.coalesce(F.sum(rows).over(before), F.lit(0)).alias(start))
+    within = Window.partitionBy(group_col, part).orderBy(key_col)
+    numbered = parts.withColumn(row, F.row_number().over(within))
+    return numbered.join(starts, numbered[group_col].eqNullSafe(starts[group]) & (F.col(part) == F.col(of))) \
+        .withColumn(slot_col, F.col(start) + F.col(row) - 1).drop(part, row, group, of, start)
 
 
 def assign_shards(df: DataFrame, key_col: str, weights: Sequence[float], shard_col: str = "shard",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 SHARD_VECTORS = 16_384
-QUERY_BLOCK = 512
+QUERY_BLOCK = 8192
 PROBED_TERMS = 8
 RESULT = "query_id long, vec_id long, score long"
 
@@ -41,8 +41,8 @@ def search_shard(postings: np.ndarray, ids: np.ndarray, query: np.ndarray, own_i
     first = np.flatnonzero(ids[:4 * k + 1] != own_id)
     known = query @ postings[:, first]
     least = np.sort(known)[-k] if len(known) >= k else np.iinfo(np.int64).min
-    # Terms are essential as long as the others alone could lift an average vector to that score.
-    half = np.searchsorted(np.cumsum(spread[terms]), spread.sum() / 2) + 1
+    # The last terms whose bounds together stay below that score are not essential.
+    half = next((i for i, bound in enumerate(rest) if i and bound < least), len(terms))
     alive = np.flatnonzero(ids != own_id)
     chosen = terms[:half]
     scores = (query[chosen] @ postings[chosen])[alive]

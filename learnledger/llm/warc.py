@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 VERSION = b"WARC/1.1"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+# A header ends within so many bytes, and members are unpacked from blocks of this size.
+HEADER_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COMPRESSION = 6
@@ -117,15 +121,15 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         .write.option("lineSep", MEMBER_END).text(path)
 
 
-def _parse(data: bytes) -> tuple[dict | None, int, str]:
-    """The record at the start of ``data``, its length, and what is wrong with it, if anything."""
-    if not _VERSION_LINE.match(data):
+def _parse(data: bytes, at: int = 0) -> tuple[dict | None, int, str]:
+    """The record at ``at`` in ``data``, its length, and what is wrong with it, if anything."""
+    if not _VERSION_LINE.match(data, at):
         return None, 0, "no version line"
-    head_end = data.find(b"\r\n\r\n")
+    head_end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
     if head_end < 0:
         return None, 0, "unfinished header"
     head = {}
-    for line in data[:head_end].split(b"\r\n")[1:]:
+    for line in data[at:head_end].split(b"\r\n")[1:]:
         name, colon, value = line.partition(b":")
         if not colon and not line.startswith((b" ", b"\t")):
             return None, 0, "broken header line"
@@ -151,19 +155,21 @@ def _parse(data: bytes) -> tuple[dict | None, int, str]:
         "payload_digest": digest or payload_digest(block),
         "payload_bytes": (int(length) if length.isdigit() else None) if revisit else len(block),
         "payload": None if revisit else block,
-    }, end + 4, ""
+    }, end + 4 - at, ""
 
 
 def _read_member(data: bytes, start: int) -> tuple[dict | None, int, str]:
     """Like ``_parse`` for the gzip member at ``start``; an empty member is padding."""
-    unpacker = zlib.decompressobj(31)
+    unpacker, parts, end = zlib.decompressobj(31), [], start
     try:
-        raw = unpacker.decompress(memoryview(data)[start:])
+        while not unpacker.eof and end < len(data):
+            parts.append(unpacker.decompress(data[end:end + BLOCK_BYTES]))
+            end = min(end + BLOCK_BYTES, len(data))
     except zlib.error:
         return None, 0, "broken gzip member"
     if not unpacker.eof:
         return None, 0, "unfinished gzip member"
-    length = len(data) - start - len(unpacker.unused_data)
+    raw, length = b"".join(parts), end - start - len(unpacker.unused_data)
     if not raw:
         return {}, length, ""
     record, size, problem = _parse(raw)
@@ -172,9 +178,8 @@ def _read_member(data: bytes, start: int) -> tuple[dict | None, int, str]:
 
 def _next_start(data: bytes, start: int) -> int:
     """The next place from ``start`` on that looks like a gzip member or a version line."""
-    member = data.find(_MEMBER, start)
-    line = _VERSION_LINE.search(data, start, member if member >= 0 else len(data))
-    return line.start() if line else member if member >= 0 else len(data)
+    found = _START.search(data, start)
+    return found.start() if found else len(data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -187,7 +192,7 @@ def salvage(data: bytes) -> Iterator[dict]:
     at, gap, problem = 0, None, ""
     while at < len(data):
         compressed = data.startswith(_MEMBER, at)
-        record, length, wrong = _read_member(data, at) if compressed else _parse(data[at:])
+        record, length, wrong = _read_member(data, at) if compressed else _parse(data, at)
         if record is None:
             if gap is None:
                 gap, problem = at, wrong

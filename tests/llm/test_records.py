@@ -111,10 +111,11 @@ def test_the_bloom_filter_passes_every_listed_url_and_few_others(spark):
 
 
 def test_shards_are_weighted_stable_and_gapless(spark):
-    rows = spark.range(8000).select("id", F.lit(1).alias("slot"), F.lit("x").alias("_of_"))
-    odd = spark.createDataFrame([(None, 1, "x"), (None, 1, "x"), (5, 1, "x")], "id long, slot int, _of_ string")
+    rows = spark.range(8000).select("id", F.lit(1).alias("slot"), F.lit("x").alias("_start"), F.lit("y").alias("_part"))
+    odd = spark.createDataFrame([(None, 1, "x", "y"), (None, 1, "x", "y"), (5, 1, "x", "y")], "id long, slot int, _start string, _part string")
     placed = sharding.assign_shards(rows.unionByName(odd), "id", [1, 2, 1, 0]).toPandas()
     counts = placed.groupby("shard").size()
+    assert set(placed["_start"]) == {"x"} and set(placed["_part"]) == {"y"}
     assert counts.sum() == 8003 and set(counts.index) == {0, 1, 2} and abs(counts[1] - 4000) < 200
     for _, part in placed.groupby("shard"):
         assert sorted(part["slot"]) == list(range(len(part)))
