@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from learnledger.plans.analyses_sql import ENROLLMENT_PROGRESS_CTE
 from learnledger.plans.programme_sql import (
     COMBINED_CTE, LEDGER_CTE, SPONSORED_TRANSACTIONS_SQL, STAFF_SUFFIX, clean_email_sql,
 )
@@ -87,3 +88,50 @@ best AS (
 SELECT b.course_serial, any_value(c.title) AS title, COUNT(*) AS learners, avg(pre) AS mean_pre, avg(post) AS mean_post,
        COUNT(*) FILTER (WHERE post > pre) AS improved, COUNT(*) FILTER (WHERE post < pre) AS declined
 FROM best b LEFT JOIN courses c ON c.serial = b.course_serial WHERE pre IS NOT NULL AND post IS NOT NULL GROUP BY b.course_serial"""
+
+MANDATORY_TRAINING_COMPLIANCE_SQL = f"""
+WITH staff AS (SELECT *, {clean_email_sql("email")} AS mail FROM roster),
+accounts AS (SELECT serial, {clean_email_sql("email")} AS mail FROM users),
+seen AS (
+    SELECT a.mail, max(p.updated_at) AS last_activity, bool_or(c.is_accomplished = 1) AS done, count(c.serial) AS enrollments
+    FROM accounts a LEFT JOIN course_users c ON c.user_serial = a.serial AND c.course_serial = 1001
+    LEFT JOIN course_user_progress p ON p.user_serial = a.serial AND p.course_serial = 1001 GROUP BY a.mail
+)
+SELECT s.mail AS email, CASE WHEN any_value(done) THEN 'finished' WHEN any_value(last_activity) IS NOT NULL THEN 'started'
+        WHEN any_value(enrollments) > 0 THEN 'enrolled' WHEN count(seen.mail) > 0 THEN 'not_enrolled' ELSE 'no_account' END AS status,
+    any_value(last_activity) AS last_activity,
+    coalesce(list_sort(list(DISTINCT region) FILTER (WHERE region IS NOT NULL)), []) AS regions,
+    coalesce(list_sort(list(DISTINCT work_unit) FILTER (WHERE work_unit IS NOT NULL)), []) AS work_units
+FROM staff s LEFT JOIN seen ON seen.mail = s.mail
+WHERE s.mail <> '' AND NOT ends_with(s.mail, '{STAFF_SUFFIX}') GROUP BY s.mail"""
+
+COMPLETION_CURVE_SQL = f"""
+WITH {ENROLLMENT_PROGRESS_CTE},
+ends AS (
+    SELECT user_serial, course_serial, max(updated_at) AS finish FROM distinct_progress JOIN enrollment_progress USING (user_serial, course_serial)
+    WHERE progress = 100.0 GROUP BY ALL HAVING max(updated_at) <= TIMESTAMP '2026-12-01'
+),
+observed AS (
+    SELECT course_serial, finish IS NOT NULL AS done, CAST(greatest(0, floor(
+        (epoch_us(coalesce(finish, TIMESTAMP '2026-12-01')) - epoch_us(start)) / 86400000000.0)) AS INTEGER) AS days
+    FROM (SELECT user_serial, course_serial, min(created_at) AS start FROM course_users GROUP BY ALL) LEFT JOIN ends USING (user_serial, course_serial)
+    WHERE start <= TIMESTAMP '2026-12-01'
+),
+steps AS (SELECT course_serial, days, count(*) AS finished FROM observed WHERE done GROUP BY ALL),
+risks AS (
+    SELECT s.course_serial, s.days, count(*) AS at_risk, any_value(s.finished) AS finished
+    FROM steps s JOIN observed o ON o.course_serial = s.course_serial AND o.days >= s.days GROUP BY ALL
+)
+SELECT r.course_serial, r.days, any_value(r.at_risk) AS at_risk, any_value(r.finished) AS finished,
+       1 - product(1 - b.finished / b.at_risk) AS finished_share
+FROM risks r JOIN risks b ON b.course_serial = r.course_serial AND b.days <= r.days GROUP BY r.course_serial, r.days"""
+
+COMPLETION_PACE_SQL = f"""
+WITH {ENROLLMENT_PROGRESS_CTE},
+timed AS (
+    SELECT *, median(progress_duration) OVER (PARTITION BY course_content_serial) AS usual FROM distinct_progress
+    WHERE progress_percentage = 100 AND course_content_serial IS NOT NULL AND progress_duration IS NOT NULL
+)
+SELECT e.user_serial, e.course_serial, count(t.serial) AS items, CAST(coalesce(sum(t.progress_duration), 0) AS BIGINT) AS seconds,
+       coalesce(sum(t.usual), 0.0) AS usual_seconds, sum(t.progress_duration) / nullif(sum(t.usual), 0) AS pace
+FROM enrollment_progress e LEFT JOIN timed t USING (user_serial, course_serial) WHERE progress = 100.0 GROUP BY ALL"""

@@ -22,7 +22,8 @@ from learnledger.plans import programme as pg
 from learnledger.settings import DEFAULT_PROGRAMME, Filters
 from oracle import compare
 
-AUDITS = ["quiz_question_quality", "sponsorship_audit", "reported_spend_bridge", "outreach_suggestions", "learning_gain_by_course"]
+AUDITS = ["quiz_question_quality", "sponsorship_audit", "reported_spend_bridge", "outreach_suggestions", "learning_gain_by_course",
+          "mandatory_training_compliance", "completion_curve", "completion_pace"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
