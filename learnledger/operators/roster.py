@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnledger.functions.text import has_domain, normalize_email
@@ -108,3 +108,21 @@ def region_transfers(roster: DataFrame, programme: Programme = DEFAULT_PROGRAMME
     regions = listed.groupBy("email").agg(F.count_distinct("region").alias("region_count")).where("region_count >= 2")
     return listed.join(regions, "email").select(
         "email", "employee_no", "region", "work_unit", "position", "region_count")
+
+
+def updated_history(roster: DataFrame, history: DataFrame | None, now: Column,
+                    programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """The dated history of the roster after a run at ``now``.
+
+    Every distinct roster row has a row per unbroken period on the roster; ``valid_to`` is NULL while it is
+    listed. NULL cells equal each other. A period that would end when it began is left out.
+    """
+    listed = roster_clean(roster, programme)
+    columns, none = listed.columns, F.lit(None).cast("timestamp_ntz")
+    rows = listed.select("*", none.alias("valid_from"), F.lit(True).alias("listed"))
+    if history is not None:
+        rows = rows.unionByName(history.where("valid_to is null").select(*columns, "valid_from", F.lit(False).alias("listed")))
+    periods = rows.groupBy(*columns).agg(F.max("valid_from").alias("since"), F.bool_or("listed").alias("listed")).select(
+        *columns, F.coalesce("since", now).alias("valid_from"), F.when(~F.col("listed"), now).alias("valid_to"))
+    periods = periods.where("valid_to is null or valid_from < valid_to")
+    return periods if history is None else history.where("valid_to is not null").unionByName(periods)

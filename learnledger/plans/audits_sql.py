@@ -135,3 +135,23 @@ timed AS (
 SELECT e.user_serial, e.course_serial, count(t.serial) AS items, CAST(coalesce(sum(t.progress_duration), 0) AS BIGINT) AS seconds,
        coalesce(sum(t.usual), 0.0) AS usual_seconds, sum(t.progress_duration) / nullif(sum(t.usual), 0) AS pace
 FROM enrollment_progress e LEFT JOIN timed t USING (user_serial, course_serial) WHERE progress = 100.0 GROUP BY ALL"""
+
+
+ROSTER_HISTORY_SQL = f"""
+SELECT DISTINCT {clean_email_sql("email")} AS email, employee_no, region, work_unit, position,
+       TIMESTAMP '2026-12-01' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM roster WHERE NOT coalesce(ends_with({clean_email_sql("email")}, '{STAFF_SUFFIX}'), false)"""
+
+EXPIRED_ACCOUNT_ERASURE_SQL = """
+WITH traces AS (
+    SELECT serial AS user_serial, created_at AS t, 'users' AS kind FROM users
+    UNION ALL SELECT user_serial, greatest(created_at, updated_at), 'transactions' FROM transactions
+    UNION ALL SELECT user_serial, claimed_at, 'claims' FROM voucher_claims
+    UNION ALL SELECT user_serial, greatest(created_at, updated_at), 'enrollments' FROM course_users
+    UNION ALL SELECT user_serial, greatest(created_at, updated_at), 'progress' FROM course_user_progress
+    UNION ALL SELECT user_serial, answered_at, 'answers' FROM course_user_quiz_answers
+)
+SELECT user_serial, CAST(max(t) AS TIMESTAMP) AS last_used, count(*) FILTER (WHERE kind = 'transactions') AS transactions,
+       count(*) FILTER (WHERE kind = 'claims') AS claims, count(*) FILTER (WHERE kind = 'enrollments') AS enrollments,
+       count(*) FILTER (WHERE kind = 'progress') AS progress_rows, count(*) FILTER (WHERE kind = 'answers') AS quiz_answers
+FROM traces WHERE user_serial IN (SELECT serial FROM users) GROUP BY user_serial HAVING max(t) < TIMESTAMP '2024-12-01'"""

@@ -1,4 +1,4 @@
-"""Scheduled jobs: snapshot refresh, nightly report export, ledger upsert and incremental refresh.
+"""Scheduled jobs: snapshot refresh, report export, ledger upkeep, roster history and account erasure.
 
 All stored outputs are versioned tables (see ``learnledger.sources.store``): a job
 commits a new version only after every part of it is written, so a stopped or failed
@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnledger.operators import erasure
 from learnledger.operators import filters as flt
 from learnledger.operators import ledger as led
 from learnledger.operators import reports as rep
@@ -25,6 +26,7 @@ from learnledger.sources import store
 from learnledger.sources.tables import Sources
 
 DAY_SECONDS = 86_400
+RUN_TIME = dt.datetime(2026, 12, 1)
 
 
 def _micros(t: dt.datetime) -> int:
@@ -180,3 +182,33 @@ def incremental_ledger_refresh(spark: SparkSession, source_dir: str, state_dir:
     store.write_version(ledger, state_dir, vid, "data")
     store.commit(spark, path)
     return spark.read.parquet(f"{path}/data")
+
+
+# ---------------------------------------------------------------- people
+
+def roster_history(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                   now: dt.datetime = RUN_TIME, programme: Programme = DEFAULT_PROGRAMME) -> DataFrame:
+    """Add the current roster to its stored history and return the whole history.
+
+    The sponsor overwrites the roster in place; the history tells joiners, leavers and transfers apart.
+    ``now`` must not lie before an earlier run. A failed run leaves the stored history as it is.
+    """
+    store_dir = store_dir or _store_for(spark, "roster_history", source_dir)
+    run = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    history = ros.updated_history(Sources.from_dir(spark, source_dir)["roster"], store.read_latest(spark, store_dir), run, programme)
+    return store.publish(history, store_dir, store.next_id(spark, store_dir))
+
+
+def expired_account_erasure(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                            as_of: dt.datetime = RUN_TIME, keep_months: int = 24) -> DataFrame:
+    """Write the platform tables without accounts unused for two years and return a receipt per account.
+
+    The tables go to a new folder, ``<table>.parquet`` each, so the folder can replace the source.
+    """
+    out_dir = out_dir or work_path(spark, "erased", unique=True)
+    src = Sources.from_dir(spark, source_dir)
+    erasure.expired_accounts(src, as_of, keep_months).write.parquet(f"{out_dir}/receipts")
+    receipts = spark.read.parquet(f"{out_dir}/receipts")
+    for table, df in erasure.without_accounts(src, receipts).items():
+        df.write.parquet(f"{out_dir}/{table}.parquet")
+    return receipts
