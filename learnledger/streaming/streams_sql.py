@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from learnledger.plans.analyses_sql import LATEST_PROGRESS_SQL
-from learnledger.plans.programme_sql import BUDGET, DISTINCT_PROGRESS_CTE, SPONSORED_CODES_SQL
+from learnledger.plans.programme_sql import BUDGET, DISTINCT_PROGRESS_CTE, SPONSORED_CODES_SQL, SPONSORED_TRANSACTIONS_SQL
 
 _PURCHASES = f"""purchases AS (
     SELECT CAST(t.created_at AS DATE) AS day, t.serial, t.created_at, t.user_serial, c.price_normal AS price
@@ -38,3 +38,11 @@ SELECT CAST(date_trunc('week', updated_at) AS DATE) AS week_start,
        CAST(COUNT(DISTINCT user_serial) AS BIGINT) AS active_learners,
        CAST(coalesce(SUM(progress_duration), 0) AS BIGINT) AS seconds
 FROM distinct_progress GROUP BY 1"""
+
+STREAM_START_REMINDERS_SQL = f"""
+WITH bought AS ({SPONSORED_TRANSACTIONS_SQL})
+SELECT b.serial, b.user_serial, b.course_serial, u.email, c.title, CAST(b.created_at + INTERVAL 14 DAY AS TIMESTAMP) AS due_at
+FROM bought b LEFT JOIN users u ON u.serial = b.user_serial LEFT JOIN courses c ON c.serial = b.course_serial
+WHERE b.user_serial IS NOT NULL AND b.created_at + INTERVAL 14 DAY <= (SELECT max(created_at) FROM transactions)
+    AND NOT EXISTS (SELECT 1 FROM course_user_progress p WHERE p.user_serial = b.user_serial AND p.course_serial = b.course_serial
+        AND p.created_at <= b.created_at + INTERVAL 14 DAY)"""

@@ -13,6 +13,7 @@ from conftest import data_root
 from oracle import compare
 from learnledger.streaming import progress as sp
 from learnledger.streaming import purchases as pu
+from learnledger.streaming import reminders
 from learnledger.streaming import streams_sql
 
 
@@ -69,6 +70,20 @@ def test_progress_streams_resume(spark, table_dir):
     compare(weekly, streams_sql.STREAM_WEEKLY_ACTIVE_SQL, table_dir)
 
 
+def test_late_activity_withdraws_reminders(spark, table_dir):
+    feed_dir, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    _lookups(table_dir, feed_dir)
+    shutil.copy(os.path.join(table_dir, "users.parquet"), feed_dir)
+    shutil.copy(os.path.join(table_dir, "transactions.parquet"), feed_dir)
+    counts = []
+    for part in range(2):
+        _deliver(table_dir, feed_dir, "course_user_progress", 2, part)
+        found = reminders.stream_start_reminders(spark, feed_dir, work)
+        counts.append(found.count())
+    assert counts[0] > counts[1] > 0
+    compare(found, streams_sql.STREAM_START_REMINDERS_SQL, table_dir)
+
+
 def test_late_rows_against_a_scan_in_file_order(spark, table_dir):
     rows = pq.read_table(os.path.join(table_dir, "course_user_progress.parquet"),
                          columns=["serial", "updated_at"]).to_pandas()
