@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,27 +30,32 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+def _referenced_values(table: DataFrame, name: str) -> DataFrame:
+    """``target`` (table and column), ``value`` and ``source`` for each reference in a row; own keys have no source."""
+    used = [(f"{target}.{key}", column, f"{source}.{column}") for source, column, target, key in REFERENCES if source == name]
+    keys = [(f"{name}.{key}", key, None) for key in dict.fromkeys(key for *_, target, key in REFERENCES if target == name)]
+    return table.select(F.inline(F.array(*[
+        F.struct(F.lit(target).alias("target"), F.col(column).alias("value"), F.lit(source).cast("string").alias("source"))
+        for target, column, source in used + keys]))).where("value is not null")
+
+
 def dangling_references(sources: Sources) -> DataFrame:
     """Rows and distinct values of each reference that point at a missing row; NULLs are not dangling.
 
-    Each source column is first reduced to (value, rows) with map-side combining, so a
-    hot id costs one partial count, and only distinct values meet the target keys.
+    Every table is read once, for its references and its own keys together. Equal values are counted
+    before the shuffle, so a hot id costs one partial count per task.
     """
-    parts = []
-    for table, column, target, key in REFERENCES:
-        values = sources[table].where(F.col(column).isNotNull()).groupBy(
-            F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        keys = sources[target].select(F.col(key).alias("value")).distinct()
-        missing = values.join(keys, "value", "left_anti")
-        parts.append(missing.agg(
-            F.lit(f"{table}.{column}").alias("source"), F.lit(f"{target}.{key}").alias("target"),
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("dangling_rows"),
-            F.count(F.lit(1)).cast("long").alias("dangling_values"),
-        ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    tables = dict.fromkeys(name for source, _, target, _ in REFERENCES for name in (source, target))
+    values = reduce(DataFrame.unionByName, (_referenced_values(sources[name], name) for name in tables))
+    counted = values.groupBy("target", "value", "source").agg(F.count(F.lit(1)).alias("rows"))
+    missing = counted.groupBy("target", "value").agg(
+        F.bool_or(F.col("source").isNull()).alias("known"), F.collect_list(F.struct("source", "rows")).alias("uses")) \
+        .where("not known").select("target", F.inline("uses"))
+    totals = missing.groupBy("source", "target").agg(
+        F.sum("rows").alias("dangling_rows"), F.count(F.lit(1)).alias("dangling_values"))
+    listed = values.sparkSession.createDataFrame(
+        [(f"{source}.{column}", f"{target}.{key}") for source, column, target, key in REFERENCES], "source string, target string")
+    return listed.join(totals, ["source", "target"], "left").na.fill(0)
 
 
 def _nan_safe(df: DataFrame) -> DataFrame:

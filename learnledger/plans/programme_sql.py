@@ -367,3 +367,22 @@ SELECT CAST(transaction_id AS BIGINT) AS transaction_id, CAST(is_accomplished AS
        CAST(true_seconds AS BIGINT) AS true_seconds, CAST(factor AS BIGINT) AS factor,
        CAST(true_seconds * factor AS DOUBLE) AS ledger_duration
 FROM factors"""
+
+BUDGET_BY_REGION_SQL = f"""WITH {COMBINED_CTE},
+sums AS (
+    SELECT region, amount AS allocated, 0 AS spend FROM region_budgets
+    UNION ALL SELECT region, 0, price FROM combined
+),
+regions AS (
+    SELECT region, CAST(coalesce(SUM(allocated), 0) AS BIGINT) AS allocated, CAST(coalesce(SUM(spend), 0) AS BIGINT) AS spend
+    FROM sums WHERE region IS NOT NULL GROUP BY region
+)
+SELECT *, allocated - spend AS remaining, CASE WHEN allocated > 0 THEN spend / allocated * 100 END AS used_pct FROM regions"""
+
+ROSTER_REGION_TRANSFERS_SQL = f"""WITH listed AS ({ROSTER_CLEAN_SQL})
+SELECT * FROM listed JOIN (SELECT email, COUNT(DISTINCT region) AS region_count FROM listed GROUP BY email) USING (email)
+WHERE email <> '' AND region_count > 1"""
+
+EXACT_LEARNERS_BY_REGION_SQL = f"""WITH {COMBINED_CTE}
+SELECT region, COUNT(DISTINCT email) AS learners FROM combined
+WHERE region IS NOT NULL AND email IS NOT NULL AND transaction_id IS NOT NULL GROUP BY region"""

@@ -10,6 +10,7 @@ from learnledger.operators.activity import latest_progress
 from learnledger.schemas import SOURCE_SCHEMAS
 from learnledger.sources import store
 from learnledger.streaming.feeds import feed, feed_path, run_to_end, stream_dir
+from learnledger.streaming.summaries import log_by_month, refresh_summary
 
 # Deliveries taken together, since every batch writes the table anew.
 FILES_PER_BATCH = 1000
@@ -37,19 +38,8 @@ def stream_progress_latest(spark: SparkSession, source_dir: str, work_dir: str |
     return spark.createDataFrame([], schema) if current is None else current
 
 
-def stream_weekly_active(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Weekly active learners and seconds from the progress feed, exact over everything delivered.
-
-    The stream appends (week, serial, user, duration) to an activity log through the
-    exactly-once file sink. Weeks are summarised over the whole log, so a late row
-    counts in its own week, and redelivered copies (same serial, so same week) count once.
-    """
-    work_dir = work_dir or stream_dir(spark, "weekly_active", source_dir, "course_user_progress")
-    log = f"{work_dir}/activity"
-    stream = feed(spark, source_dir, "course_user_progress").select(
-        week_start("updated_at").alias("week_start"), "serial", "user_serial", "progress_duration")
-    run_to_end(stream.writeStream.format("parquet").option("path", log), f"{work_dir}/checkpoint")
-    activity = spark.read.parquet(log)
+def weekly_activity(activity: DataFrame) -> DataFrame:
+    """Distinct learners and seconds per week; redelivered copies (same serial, so same week) count once."""
     once = activity.groupBy("week_start", "serial").agg(
         F.max("user_serial").alias("user_serial"), F.max("progress_duration").alias("progress_duration"))
     return once.groupBy("week_start").agg(
@@ -58,6 +48,19 @@ def stream_weekly_active(spark: SparkSession, source_dir: str, work_dir: str | N
     )
 
 
+def stream_weekly_active(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Weekly active learners and seconds from the progress feed, exact over everything delivered.
+
+    The stream appends (week, serial, user, duration) to an activity log. Weeks in months with new rows
+    are summarised again, so a late row counts in its own week.
+    """
+    work_dir = work_dir or stream_dir(spark, "active_by_month", source_dir, "course_user_progress")
+    stream = feed(spark, source_dir, "course_user_progress").select(
+        week_start("updated_at").alias("week_start"), "serial", "user_serial", "progress_duration")
+    activity = log_by_month(stream, "week_start", f"{work_dir}/activity", f"{work_dir}/checkpoint")
+    return refresh_summary(activity, weekly_activity, "week_start", f"{work_dir}/weeks")
+
+
 def late_progress(rows: DataFrame, lateness_hours: float = 24.0, chunk_rows: int = 1_000_000) -> DataFrame:
     """Rows whose updated_at is more than ``lateness_hours`` before the latest updated_at delivered before them.
 

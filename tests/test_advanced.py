@@ -10,6 +10,8 @@ import pytest
 
 from conftest import data_root
 from learnledger.plans import advanced as adv
+from learnledger.plans.programme_sql import EXACT_LEARNERS_BY_REGION_SQL
+from oracle import duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,15 @@ def test_daily_active_within_bounds(spark, table_dir):
     assert sum(e <= 0.03 for e in errors) >= 0.95 * len(errors)
 
 
+def test_learners_by_region_within_bounds(spark, table_dir):
+    estimates = {r.region: r.learners_estimate for r in adv.approx_learners_by_region(spark, table_dir).collect()}
+    exact = dict(duckdb_rows(EXACT_LEARNERS_BY_REGION_SQL, table_dir)[1])
+    assert set(estimates) == set(exact)
+    errors = [abs(estimates[r] - exact[r]) / exact[r] for r in exact]
+    assert max(errors) <= 0.1
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
 def test_duration_quantiles_rank_bound(spark, table_dir):
     rows = adv.approx_duration_quantiles(spark, table_dir).collect()
     durations = {}

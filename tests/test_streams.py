@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from oracle import compare
@@ -15,6 +17,7 @@ from learnledger.streaming import progress as sp
 from learnledger.streaming import purchases as pu
 from learnledger.streaming import reminders
 from learnledger.streaming import streams_sql
+from learnledger.streaming import summaries
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,25 @@ def test_daily_sponsored_resumes_without_loss_or_repeats(spark, table_dir):
     compare(again, streams_sql.STREAM_DAILY_SPONSORED_SQL, table_dir)
 
 
+def test_only_months_with_new_rows_are_summarised_again(spark):
+    def delivered(rows):
+        days = spark.createDataFrame([(dt.date.fromisoformat(day), price) for day, price in rows], "day date, price long")
+        return days.withColumn("month", F.trunc("day", "month"))
+
+    def totals(rows):
+        asked.append({r.day.isoformat() for r in rows.collect()})
+        return rows.groupBy("day").agg(F.sum("price").alias("spend"))
+
+    asked, table = [], tempfile.mkdtemp(prefix="summary-")
+    first = [("2025-01-05", 1), ("2025-01-09", 2), ("2025-02-01", 4)]
+    late = [*first, ("2025-01-09", 8), ("2025-03-31", 16)]
+    for rows in (first, first, late):
+        found = summaries.refresh_summary(delivered(rows), totals, "day", table)
+    assert asked == [{"2025-01-05", "2025-01-09", "2025-02-01"}, {"2025-01-05", "2025-01-09", "2025-03-31"}]
+    assert {(r.day.isoformat(), r.spend) for r in found.collect()} == {
+        ("2025-01-05", 1), ("2025-01-09", 10), ("2025-02-01", 4), ("2025-03-31", 16)}
+
+
 def test_budget_alerts_emit_each_threshold_once(spark, table_dir):
     feed_dir, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
     _lookups(table_dir, feed_dir)
