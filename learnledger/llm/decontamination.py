@@ -11,7 +11,6 @@ Everything is built from DataFrame functions and runs inside Spark's generated c
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +29,14 @@ UNSPACED = r"([\x{0E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsT
 WINDOW = 20
 MARGIN = WINDOW - 1
 AROUND = 2 * MARGIN + 1
-# Seeds per broadcast: each holds at most 39 word hashes, so a broadcast stays below 50 MB.
+# Most seeds that are sent to every executor with the words around them: 39 word hashes each, below 50 MB in all.
 BROADCAST_SEEDS = 100_000
+# The Bloom filter for larger benchmarks. It has 16 to 32 bits a seed up to 2^29 bits (64 MB, 33 million seeds);
+# beyond that more seeds of documents pass it, and none is lost.
+FILTER_BITS = 16
+MAX_FILTER_POWER = 29
+MIN_FILTER_POWER = 16
+PART_POWER = 10
 
 
 def _hashed_words(text: Column, padding: int) -> Column:
@@ -78,6 +83,36 @@ def _most_equal(left: str, right: str, width: Column) -> Column:
     return F.get(counts, F.lit(0))
 
 
+def _filter_places(seed: Column, power: int) -> list[Column]:
+    """The four bits of a seed in a filter of ``2 ** power`` bits, from different bits of two hashes."""
+    return [F.shiftrightunsigned(value, shift).bitwiseAND(F.lit((1 << power) - 1).cast("long"))
+            for value in (seed, F.xxhash64(seed)) for shift in (0, MAX_FILTER_POWER)]
+
+
+def _maybe_asked(passages: DataFrame, count: int) -> Column:
+    """Whether ``seed`` may be one of the ``count`` seeds of ``passages``; never false for one that is.
+
+    The filter is a single value, an array of parts with 1,024 integers each, whose bits are set by a grouping.
+    """
+    power = min(MAX_FILTER_POWER, max(MIN_FILTER_POWER, (count * FILTER_BITS).bit_length()))
+    one = F.lit(1).cast("long")
+    places = passages.select(F.explode(F.array(*_filter_places(F.col("seed"), power))).alias("place"))
+    marks = places.select(F.shiftright("place", 6).alias("number"), F.call_function(
+        "shiftleft", one, F.col("place").bitwiseAND(F.lit(63)).cast("int")).alias("bits"))
+    blank = passages.sparkSession.range(1 << power - 6).select(F.col("id").alias("number"), F.lit(0).cast("long").alias("bits"))
+    numbers = marks.unionByName(blank).groupBy("number").agg(F.bit_or("bits").alias("bits"))
+    parts = numbers.groupBy(F.shiftright("number", PART_POWER).alias("part")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("number", "bits"))), lambda n: n["bits"]).alias("numbers"))
+    whole = parts.agg(F.transform(F.sort_array(F.collect_list(F.struct("part", "numbers"))), lambda p: p["numbers"])).scalar()
+
+    def is_set(place: Column) -> Column:
+        number = F.get(F.get(whole, F.shiftright(place, 6 + PART_POWER).cast("int")),
+                       F.shiftright(place, 6).bitwiseAND(F.lit((1 << PART_POWER) - 1)).cast("int"))
+        return F.getbit(number, place.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+    return reduce(Column.__and__, map(is_set, _filter_places(F.col("seed"), power)))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8,
                        id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text",
@@ -92,9 +127,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     and in scripts without spaces each character is a word. Null and empty texts match nothing;
     rows with a null id are left out; repeated rows count once.
 
-    Benchmark seeds are counted first. Up to ``broadcast_seeds`` they are sent to every
-    executor in one piece; a larger benchmark is cut into pieces of that size, which are
-    matched one after the other, so documents are never shuffled.
+    Documents are read once, whatever the benchmark's size. Benchmark seeds are counted first: up to
+    ``broadcast_seeds`` they are sent to every executor. Of a larger benchmark only a Bloom filter is
+    sent, and the few seeds of documents that pass it are shuffled to meet the benchmark's.
     """
     items = benchmark.where(F.col(item_id_col).isNotNull()).select(
         F.col(item_id_col).alias("item"), _hashed_words(F.col(item_text_col), -1).alias("words")).distinct()
@@ -106,18 +141,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
         .select("seed", "item", "least", _around("passage"), F.least(F.lit(WINDOW), size).alias("width"))
     # Documents get only the seeds that some item has.
     counts = dict(passages.groupBy("least").count().collect()) or {max(SEEDS_FROM): 0}
-    pieces = max(1, math.ceil(sum(counts.values()) / broadcast_seeds))
+    count = sum(counts.values())
     passages = passages.drop("least")
     asked = F.array(*(seed for n in sorted(counts) for seed in _hashed_seeds(n)))
     span = F.lit(min(SEED_WORDS, *counts))
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), _hashed_words(F.col(text_col), 0).alias("words"))
-    found = [
-        _seeds(texts, asked, span).join(F.broadcast(passages.where(F.pmod("seed", F.lit(pieces)) == piece)), "seed")
-        .select("doc", "item", "width", "passage", _around("found"), (F.col("at") - MARGIN).alias("first_word"))
-        for piece in range(pieces)
-    ]
-    hits = reduce(DataFrame.unionByName, found)
+    places = _seeds(texts, asked, span)
+    place = ["doc", _around("found"), (F.col("at") - MARGIN).alias("first_word")]
+    if count <= broadcast_seeds:
+        hits = places.join(F.broadcast(passages), "seed").select("item", "width", "passage", *place)
+    else:
+        hits = places.where(_maybe_asked(passages, count)).select("seed", *place).join(passages, "seed")
     hits = hits.select("doc", "item", "first_word", (_most_equal("found", "passage", F.col("width")) / F.col("width"))
                        .alias("similarity"))
     near = F.col("similarity") >= min_similarity
