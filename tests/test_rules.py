@@ -119,3 +119,12 @@ def test_roster_without_email_fails(spark):
     src = golden_sources(spark)
     with pytest.raises(SourceError):
         ros.combined_table(led.enrollment_ledger(src, PROGRAMME), src["roster"].drop("email"), PROGRAMME)
+
+
+def test_learning_time_beyond_64_bits(spark):
+    rows = [(n, f"{n}@x", "W", "C", "V0", None, 1, None) for n in "abc"]
+    df = _combined(spark, rows).withColumn("duration", F.lit(6e17))
+    summary = rep.kpi_summary(df, Filters())
+    assert summary.first().learning_hours == 5e14
+    parts = spark.createDataFrame([(10**15, 10**3, 10, 10, 10)], "duration_sum long, e long, claims long, sections long, contents long")
+    assert parts.select(led.repeated_duration()).first()[0] == 1e21
