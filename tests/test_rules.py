@@ -126,5 +126,6 @@ def test_learning_time_beyond_64_bits(spark):
     df = _combined(spark, rows).withColumn("duration", F.lit(6e17))
     summary = rep.kpi_summary(df, Filters())
     assert summary.first().learning_hours == 5e14
+    assert rep.kpi_labels(summary).first().hours_label == "500,000,000,000,000.00"
     parts = spark.createDataFrame([(10**15, 10**3, 10, 10, 10)], "duration_sum long, e long, claims long, sections long, contents long")
     assert parts.select(led.repeated_duration()).first()[0] == 1e21
