@@ -129,3 +129,12 @@ def test_learning_time_beyond_64_bits(spark):
     assert rep.kpi_labels(summary).first().hours_label == "500,000,000,000,000.00"
     parts = spark.createDataFrame([(10**15, 10**3, 10, 10, 10)], "duration_sum long, e long, claims long, sections long, contents long")
     assert parts.select(led.repeated_duration()).first()[0] == 1e21
+
+
+def test_scorecard_of_counted_rows(spark):
+    rows = [("a", "a@x", "W", "C", "V0", None, 5, 50.0), ("a", "a@x", "W", "C", "V0", None, 7, 100.0)]
+    df = _combined(spark, rows).withColumn("duration", F.lit(6e18)).withColumn("copies", F.lit(3))
+    whole = df.withColumn("copies", F.explode(F.array_repeat("copies", 3))).drop("copies")
+    score = rep.learner_scorecard(df).first()
+    assert score == rep.learner_scorecard(whole).first()
+    assert (score.transactions, score.avg_progress, score.learning_hours, score.spend) == (2, 75.0, 1e16, 36)
