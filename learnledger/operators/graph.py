@@ -62,35 +62,49 @@ def identity_clusters(users: DataFrame) -> DataFrame:
 _PAIR_SCHEMA = "course_a long, course_b long, users_both long"
 
 
-def _pair_counts(batches):
+# Most course pairs that a task forms at once, and most counted pairs that it holds.
+PAIRS_AT_ONCE = 1 << 18
+COUNTED_PAIRS = 1 << 19
+
+
+def _counted(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(parts).groupby(["course_a", "course_b"], sort=False)["users_both"].sum().reset_index()
+
+
+def _pairs(frame: pd.DataFrame, at_once: int):
+    """Ordered pairs of different courses of each learner, counted for a bounded number of pairs at a time."""
+    users, courses = frame["user_serial"].to_numpy(), frame["course_serial"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+    sizes = np.diff(np.r_[starts, len(users)])
+    row_size, row_start = np.repeat(sizes, sizes), np.repeat(starts, sizes)
+    block = np.cumsum(row_size) // at_once
+    for rows in np.split(np.arange(len(users)), np.flatnonzero(np.diff(block)) + 1):
+        n = row_size[rows]
+        offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        a, b = np.repeat(courses[rows], n), courses[np.repeat(row_start[rows], n) + offset]
+        pairs = pd.DataFrame({"course_a": a[a != b], "course_b": b[a != b]})
+        yield pairs.groupby(["course_a", "course_b"], sort=False).size().rename("users_both").reset_index()
+
+
+def _pair_counts(batches, at_once: int = PAIRS_AT_ONCE, held: int = COUNTED_PAIRS):
     """Course-pair co-occurrence counts of the learners in one partition.
 
-    Rows arrive sorted by user; each learner's courses are distinct. The pairs of one
-    learner are formed and counted in NumPy and only the per-partition totals of each
-    course pair leave the task, so the output is bounded by the catalogue squared.
+    Rows arrive sorted by user; each learner's courses are distinct. The pairs are formed and
+    counted in NumPy. Equal pairs are added up until ``held`` counts are left, which then leave the task,
+    so its memory depends neither on the learners nor on the catalogue.
     """
     parts: list[pd.DataFrame] = []
     carry = None
 
-    def count(frame: pd.DataFrame) -> None:
+    def count(frame: pd.DataFrame):
         if frame.empty:
             return
-        users = frame["user_serial"].to_numpy()
-        courses = frame["course_serial"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-        sizes = np.diff(np.r_[starts, len(users)])
-        row_size = np.repeat(sizes, sizes)
-        row_start = np.repeat(starts, sizes)
-        left = np.repeat(np.arange(len(users)), row_size)
-        block = np.repeat(row_start, row_size)
-        offset = np.arange(len(left)) - np.repeat(np.cumsum(row_size) - row_size, row_size)
-        a, b = courses[left], courses[block + offset]
-        keep = a != b
-        pairs = pd.DataFrame({"course_a": a[keep], "course_b": b[keep]})
-        parts.append(pairs.groupby(["course_a", "course_b"], sort=False).size().rename("users_both").reset_index())
-        if len(parts) >= 16:
-            merged = pd.concat(parts).groupby(["course_a", "course_b"], sort=False)["users_both"].sum()
-            parts[:] = [merged.reset_index()]
+        for pairs in _pairs(frame, at_once):
+            parts.append(pairs)
+            if sum(map(len, parts)) > 2 * held:
+                parts[:] = [_counted(parts)]
+                if len(parts[0]) > held:
+                    yield parts.pop().astype("int64")
 
     for batch in batches:
         frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
@@ -98,13 +112,12 @@ def _pair_counts(batches):
             continue
         last = frame["user_serial"].iloc[-1]
         at_end = frame["user_serial"].to_numpy() == last
-        count(frame[~at_end])
+        yield from count(frame[~at_end])
         carry = frame[at_end]
     if carry is not None:
-        count(carry)
+        yield from count(carry)
     if parts:
-        merged = pd.concat(parts).groupby(["course_a", "course_b"], sort=False)["users_both"].sum().reset_index()
-        yield merged.astype("int64")
+        yield _counted(parts).astype("int64")
 
 
 def course_co_enrollment(course_users: DataFrame, min_users: int = 5) -> DataFrame:

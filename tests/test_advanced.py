@@ -6,9 +6,11 @@ import os
 import re
 
 import duckdb
+import pandas as pd
 import pytest
 
 from conftest import data_root
+from learnledger.operators.graph import _pair_counts
 from learnledger.plans import advanced as adv
 from learnledger.plans.programme_sql import EXACT_LEARNERS_BY_REGION_SQL
 from oracle import duckdb_rows
@@ -133,3 +135,11 @@ def test_audit_sample_shares_per_region(spark, table_dir):
         if r.n >= 30:
             se = (rate * (1 - rate) / r.n) ** 0.5
             assert abs(r.k / r.n - rate) <= 3 * se, (r.region, r.n, r.k)
+
+
+def test_course_pairs_leave_a_task_in_bounded_parts():
+    taken = pd.DataFrame([(u, c) for u in range(6) for c in range(u, 40)], columns=["user_serial", "course_serial"])
+    parts = list(_pair_counts([taken[:50], taken[50:]], at_once=100, held=200))
+    assert len(parts) > 1 and max(map(len, parts)) <= 2 * 200 + 100 + 40
+    found = pd.concat(parts).groupby(["course_a", "course_b"])["users_both"].sum().to_dict()
+    assert found == {(a, b): min(a, b, 5) + 1 for a in range(40) for b in range(40) if a != b}
