@@ -19,6 +19,7 @@ from learnledger.operators.ranking import running_sums
 from learnledger.plans import audits as jobs
 from learnledger.plans import audits_sql as sql
 from learnledger.plans import programme as pg
+from learnledger.plans.jobs import counted_rows
 from learnledger.settings import DEFAULT_PROGRAMME, Filters
 from oracle import compare
 
@@ -177,3 +178,11 @@ def test_suggestions_follow_region_and_position(spark):
     found = outreach.outreach_suggestions(people, combined).collect()
     assert len(found) == 4 and set(map(tuple, found)) == {
         ("n", "West", None, 1, "T1", 2), ("n", "West", None, 2, "T0", 1), ("n", "West", None, 3, "T2", 1), ("n", None, "Lead", 1, "T5", 1)}
+
+
+def test_stored_rows_are_counted_for_reports(spark):
+    src = golden_sources(spark, **_with_blank_emails())
+    whole = ros.combined_table(led.enrollment_ledger(src, PROGRAMME), src["roster"], PROGRAMME).cache()
+    counted = counted_rows(spark, whole)
+    assert counted.count() < whole.count() / 3 and counted.agg(F.sum("copies")).first()[0] == whole.count()
+    assert _reports(counted, FILTERS, PROGRAMME) == _reports(whole, FILTERS, PROGRAMME)
