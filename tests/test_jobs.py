@@ -10,6 +10,7 @@ import pytest
 
 from golden import PROGRAMME, golden_rows, golden_sources, ts
 from learnledger.operators import ledger as led
+from learnledger.operators import roster as ros
 from learnledger.plans import jobs
 from learnledger.sources import store
 from learnledger.sources.tables import SourceError, sources_from_rows
@@ -116,3 +117,13 @@ def test_incremental_refresh_reaches_the_full_ledger(spark, work):
     assert store.latest(spark, state).id == 2
     third = jobs.incremental_ledger_refresh(spark, new_dir, state, run_id=4, programme=PROGRAMME)
     _rows_equal(third, second)
+
+
+def test_exported_figures_come_from_counted_rows(spark):
+    src = golden_sources(spark)
+    roster = src["roster"].unionByName(src["roster"])
+    combined = ros.combined_table(led.enrollment_ledger(src, PROGRAMME), roster, PROGRAMME).cache()
+    whole = jobs.build_reports(combined, programme=PROGRAMME)
+    counted = jobs.build_reports(combined, programme=PROGRAMME, counted=jobs.counted_rows(spark, combined))
+    for name in ("kpi_labels", "titles_by_spend", "filtered_listing", "filter_options"):
+        _rows_equal(counted[name], whole[name])
