@@ -15,6 +15,7 @@ from learnledger.operators import filters as flt
 from learnledger.operators import ledger as led
 from learnledger.operators import reports as rep
 from learnledger.operators import roster as ros
+from learnledger.operators.joins import null_safe_full_join, null_safe_key, spread_frequent_keys
 from learnledger.operators.ranking import running_sums
 from learnledger.plans import audits as jobs
 from learnledger.plans import audits_sql as sql
@@ -180,6 +181,19 @@ def test_suggestions_follow_region_and_position(spark):
         ("n", "West", None, 1, "T1", 2), ("n", "West", None, 2, "T0", 1), ("n", "West", None, 3, "T2", 1), ("n", None, "Lead", 1, "T5", 1)}
 
 
+def test_frequent_emails_are_joined_in_parts(spark):
+    src = golden_sources(spark, **_with_blank_emails())
+    ledger = ros.clean_emails(led.enrollment_ledger(src, PROGRAMME), PROGRAMME.staff_domain).cache()
+    roster = ros.roster_clean(src["roster"], PROGRAMME)
+    whole = null_safe_full_join(ledger, roster, "email")
+    spread = null_safe_full_join(ledger, roster, "email", spread_by="transaction_id", hot_rows=5)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, whole.collect()))
+    keyed = [null_safe_key(df, "email") for df in (ledger, roster.union(roster))]
+    dealt, repeated = spread_frequent_keys(*keyed, ["_kn", "_kv"], "transaction_id", hot_rows=5)
+    assert dealt.count() == ledger.count() and dealt.where("email is null").select("_part").distinct().count() > 1
+    assert repeated.where("email is not null and email != ''").agg(F.max("_part")).first()[0] == 0
+
+
 def test_stored_rows_are_counted_for_reports(spark):
     src = golden_sources(spark, **_with_blank_emails())
     whole = ros.combined_table(led.enrollment_ledger(src, PROGRAMME), src["roster"], PROGRAMME).cache()
