@@ -148,11 +148,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), _hashed_words(F.col(text_col), 0).alias("words"))
     places = _seeds(texts, asked, span)
-    place = ["doc", _around("found"), (F.col("at") - MARGIN).alias("first_word")]
+    # Only the words around a known seed go on, so a long document is not repeated for each seed it shares.
     if count <= broadcast_seeds:
-        hits = places.join(F.broadcast(passages), "seed").select("item", "width", "passage", *place)
+        known = places.join(F.broadcast(passages.select("seed").distinct()), "seed", "left_semi")
+        passages = F.broadcast(passages)
     else:
-        hits = places.where(_maybe_asked(passages, count)).select("seed", *place).join(passages, "seed")
+        known = places.where(_maybe_asked(passages, count))
+    hits = known.select("seed", "doc", _around("found"), (F.col("at") - MARGIN).alias("first_word")).join(passages, "seed")
     hits = hits.select("doc", "item", "first_word", (_most_equal("found", "passage", F.col("width")) / F.col("width"))
                        .alias("similarity"))
     near = F.col("similarity") >= min_similarity

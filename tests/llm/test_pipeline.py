@@ -65,3 +65,10 @@ def test_decisions_of_all_stages_take_effect(spark, corpus):
     assert all(row.intact and row.n_tokens == len(row.token_ids) > 0 for row in rows.values())
     masked = pipeline.hide_secrets(spark, spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id = 304"), corpus).first()
     assert "hunter2" not in masked.text and masked.n_chars == len(masked.text)
+
+
+def test_a_long_document_full_of_benchmark_passages_is_dropped(spark):
+    folder, passage = tempfile.mkdtemp(), _prose(900, 60)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = _documents(spark, [(1, f"{passage} and then " * 500), (2, _prose(2))])
+    assert _ids(pipeline.drop_benchmark_leaks(spark, docs, folder)) == [2]
