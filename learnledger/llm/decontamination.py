@@ -154,7 +154,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
         passages = F.broadcast(passages)
     else:
         known = places.where(_maybe_asked(passages, count))
-    hits = known.select("seed", "doc", _around("found"), (F.col("at") - MARGIN).alias("first_word")).join(passages, "seed")
+    # Equal words around a seed are compared once a document. The grouping also keeps Spark from holding all
+    # comparisons of a document at a time, which are many where it repeats words that many items share.
+    around = known.select("seed", "doc", _around("found"), (F.col("at") - MARGIN).alias("first_word")) \
+        .groupBy("seed", "doc", "found").agg(F.min("first_word").alias("first_word"))
+    hits = around.join(passages, "seed")
     hits = hits.select("doc", "item", "first_word", (_most_equal("found", "passage", F.col("width")) / F.col("width"))
                        .alias("similarity"))
     near = F.col("similarity") >= min_similarity
