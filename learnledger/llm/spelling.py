op12_spelling_variants: divide the vocabulary by half words

Symptom: Finding words one edit apart wrote 1.82 times the size of the documents to shuffles and read it again.
Evidence: On 0.51 GB of documents 925 MB were shuffled. Parts were formed from two letters, so most were too large, and their words were copied to every pair of cuts. The pairs found were then shuffled twice, once only to drop repeats, and the words without a usual form took part in every step of the search for roots.
Fix: A word is sent only to the parts for the halves that it can match. Repeated pairs are recognised by their shared first half where they are found, and only words with a usual form are followed to their root.
Effect: at 0.6 GB of input CPU 1006 -> 790 s, shuffle 0.80 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 193 -> 122 MB; at 6 GB of input CPU 5663 -> 4394 s, shuffle 4.64 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 112 -> 86 s, peak JVM execution memory of a task 503 -> 419 MB; with hot keys, at 0.6 GB of input CPU 557 -> 455 s, shuffle 0.38 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 117 -> 115 MB.

@@ -1,8 +1,9 @@
 """Group spelling variants of the words of a corpus.
 
 Words that occur often enough form a vocabulary. Words one edit apart are found in FM-indexes over
-parts of it: words that begin alike share a part, and so do words that end alike, which covers both
-halves that a search can match exactly. No task holds more than a part of the vocabulary.
+parts of it: words that share their first half share a part, and so do words that share their second
+half, which covers both halves that a search can match exactly. No task holds more than a part of the
+vocabulary.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnledger.llm.arrow import small_batches
@@ -22,7 +23,6 @@ from learnledger.session import shared_dir
 
 # Letters A to Z in either case and the code points U+00C0 to U+00FF, in UTF-8.
 RUNS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
-SHARED_LETTERS = 2
 # Words in a part of the vocabulary, and different words that a task counts before it passes them on.
 PART_WORDS = 1 << 15
 COUNTED_WORDS = 1 << 18
@@ -48,47 +48,61 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = 5, m
         .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def _near_in_part(queries: pa.Table, indexed: pa.Table) -> pa.Table:
+def _near_in_part(key: tuple, queries: pa.Table, indexed: pa.Table) -> pa.Table:
     """Words of ``queries`` and words of ``indexed`` one edit away that share the exact half."""
-    words, exact = queries.column("spelled").to_pylist(), queries.column("exact").to_numpy()
-    others = indexed.column("spelled").to_pylist()
+    side = key[0].as_py()
+    words, others = ([w[::-1] if side else w for w in t.column("word").to_pylist()] for t in (queries, indexed))
+    exact = np.array([(len(w) + side) // 2 for w in words], np.int64)
     order = np.array(sorted(range(len(others)), key=lambda i: others[i][::-1]), np.int64)
     a, b = one_edit_away(WordIndex([others[i] for i in order]), words, exact) if words and others else ([], [])
     near = indexed.take(pa.array(order[b] if len(b) else [], pa.int64()))
-    return pa.table({"word": queries.column("word").take(pa.array(a, pa.int64())), "near": near.column("word"), "near_n": near.column("n")})
+    word = queries.column("word").take(pa.array(a, pa.int64()))
+    return pa.table({"side": pa.array([side] * len(word), pa.int32()), "word": word, "near": near.column("word"), "near_n": near.column("n")})
 
 
 def words_one_edit_apart(vocabulary: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all words of ``vocabulary`` that differ by one letter.
 
-    ``vocabulary`` has ``word`` (unique, four letters at least) and ``n``. A part that stays too large,
-    since many words begin or end alike, is cut further: its cuts are compared with one another.
+    ``vocabulary`` has ``word`` (unique, four letters at least) and ``n``. Side 0 matches the first half of
+    a word exactly, side 1 the second half. A word is looked up in the part of its own half and filed under
+    the halves of words one letter shorter, as long and one longer, of which two differ. A part that stays
+    too large, since many words share a half, is cut further: its cuts are compared with one another.
     """
-    half = F.floor(F.length("word") / 2).cast("long")
-    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("word").alias("spelled"), half.alias("exact")),
-                    F.struct(F.lit(1).alias("side"), F.reverse("word").alias("spelled"), (F.length("word") - half).alias("exact")))
-    parts = max(1, vocabulary.count() // part_words)
-    spelled = vocabulary.select("word", "n", F.inline(sides)).withColumn(
-        "part", F.pmod(F.xxhash64("side", F.substring("spelled", 1, SHARED_LETTERS)), F.lit(parts)))
-    cuts = spelled.groupBy("side", "part").agg(F.ceil(F.count(F.lit(1)) / part_words).alias("cuts"))
-    rows = spelled.join(cuts, ["side", "part"]).withColumn("cut", F.pmod(F.xxhash64("word"), "cuts"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))
-    queries = rows.select("side", "part", F.col("cut").alias("own_cut"), every.alias("other_cut"), "word", "spelled", "exact")
-    indexed = rows.select("side", "part", every.alias("own_cut"), F.col("cut").alias("other_cut"), "word", "spelled", "n") \
-        .toDF("of_side", "of_part", "of_cut", "cut", "word", "spelled", "n")
+    parts = 1 + 4 * vocabulary.count() // part_words
+    spelled = F.when(F.col("side") == 0, F.col("word")).otherwise(F.reverse("word"))
+
+    def part(longer: int) -> Column:
+        """The part for the exact half of a word that is ``longer`` letters longer."""
+        half = F.floor((F.length("word") + F.col("side") + longer) / 2).cast("int")
+        return F.pmod(F.xxhash64("side", F.left(spelled, half)), F.lit(parts))
+
+    sides = vocabulary.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1))))
+    filed = sides.select("side", F.explode(F.array_distinct(F.array(part(-1), part(1)))).alias("part"), "word", "n")
+    # One row for thousands of different words, so the words need not be shuffled to learn their cuts.
+    cuts = F.broadcast(filed.groupBy("side", "part").agg(F.ceil(F.count(F.lit(1)) / part_words).alias("cuts")))
+    cut, every = F.pmod(F.xxhash64("word"), "cuts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))
+    queries = sides.select("side", part(0).alias("part"), "word").join(cuts, ["side", "part"]) \
+        .select("side", "part", cut.alias("own_cut"), every.alias("other_cut"), "word")
+    indexed = filed.join(cuts, ["side", "part"]) \
+        .select("side", "part", every.alias("own_cut"), cut.alias("other_cut"), "word", "n") \
+        .toDF("of_side", "of_part", "of_cut", "cut", "word", "n")
     grouped = queries.groupBy("side", "part", "own_cut", "other_cut")
-    return grouped.cogroup(indexed.groupBy("of_side", "of_part", "of_cut", "cut")).applyInArrow(
-        _near_in_part, "word string, near string, near_n long").distinct()
+    near = grouped.cogroup(indexed.groupBy("of_side", "of_part", "of_cut", "cut")).applyInArrow(
+        _near_in_part, "side int, word string, near string, near_n long")
+    # Side 0 finds every pair with the same first half; an edit in the middle lets side 1 find it again.
+    half = F.floor(F.length("word") / 2).cast("int")
+    return near.where((F.col("side") == 0) | (F.left("word", half) != F.left("near", half))).drop("side")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
-    """``word`` and ``root``: the last word that is reached over forms, found by doubling the steps."""
-    steps = forms.select("word", F.coalesce("form", "word").alias("root")).checkpoint()
+    """``word`` and ``root`` of words with a form: the last word reached over forms, found by doubling the steps."""
+    steps = forms.where("form is not null").select("word", F.col("form").alias("root")).checkpoint()
     while True:
-        ahead = steps.where("word != root").select(F.col("word").alias("root"), F.col("root").alias("further"))
-        if steps.join(ahead, "root", "left_semi").isEmpty():
-            return steps
-        steps = steps.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root")).checkpoint()
+        ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        steps = steps.join(ahead, "root", "left").select(
+            "word", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")).checkpoint()
+        if steps.where("moved").isEmpty():
+            return steps.select("word", "root")
 
 
 def spelling_variants(docs: DataFrame, text_col: str = "text", min_letters: int = 5, min_count: int = 3,
@@ -112,4 +126,5 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_letters: int
     forms = vocabulary.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n")).checkpoint()
-    return forms.join(_roots(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(_roots(forms), "word", "left").select(
+        "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

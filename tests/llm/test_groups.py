@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -108,3 +109,15 @@ def test_spelling_variants_equal_brute_force(spark, part_words):
     assert {tuple(r) for r in found} == {(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()}
     assert len(found) == len(counts)
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part_words", [7, 1 << 15])
+def test_near_words_leave_the_search_once_and_are_not_shuffled_to_drop_repeats(spark, part_words):
+    letters = "ab"
+    words = ["".join(w) for size in (4, 5, 6) for w in product(letters, repeat=size)] + ["x" * 20, "x" * 21, "x" * 22]
+    vocabulary = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, n long").repartition(3)
+    near = spelling.words_one_edit_apart(vocabulary, part_words)
+    expected = [(w, v, words.index(v)) for w in words for v in words if v in _edits(w, "abx")]
+    assert sorted(map(tuple, near.collect())) == sorted(expected)
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("FlatMapCoGroupsInArrow")[0]
