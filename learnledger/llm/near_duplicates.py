@@ -2,9 +2,10 @@
 
 Two fingerprints that differ in at most ``2 * r + 1`` bits differ in at most ``r`` bits in
 one of their two 32-bit halves. Each half therefore has a table of the fingerprints by that
-half; a fingerprint looks up every value within a small Hamming distance of its own half and
-the complete distance decides. Documents with equal fingerprints are folded into one entry
-before the search, so a text copied a million times is looked up once.
+half; a fingerprint looks up the values within a small Hamming distance of its own half and
+the complete distance decides. Of two different halves only the smaller one looks up the other.
+Documents with equal fingerprints are folded into one entry before the search, so a text copied
+a million times is looked up once.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ def _ball(radius: int) -> list[int]:
 
 
 def _probes(half: int, key: Column, radius: int) -> Column:
-    return F.transform(F.array(*(F.lit(m).cast("long") for m in _ball(radius))),
+    """The keys from ``key`` upwards with at most ``radius`` other bits; smaller ones look up ``key`` themselves."""
+    masks = F.array(*(F.lit(m).cast("long") for m in _ball(radius)))
+    return F.transform(F.filter(masks, lambda mask: key.bitwiseXOR(mask) >= key),
                        lambda mask: F.struct(F.lit(half).alias("half"), key.bitwiseXOR(mask).alias("key")))
 
 
@@ -56,7 +59,8 @@ def fingerprint_links(entries: DataFrame, max_distance: int = 2) -> DataFrame:
         probes = F.concat(probes, _probes(HIGH, high, high_radius))
     lookups = entries.select(F.col("node").alias("a"), F.col("fingerprint").alias("left"), F.inline(probes))
     near = F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_distance
-    return lookups.join(table, ["half", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return lookups.join(table, ["half", "key"]).where((F.col("a") != F.col("b")) & near) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
