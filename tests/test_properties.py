@@ -7,6 +7,7 @@ import os
 import pytest
 
 from conftest import data_root
+from learnledger.operators import activity as act
 from learnledger.operators import reports as rep
 from learnledger.plans import programme as pg
 from learnledger.settings import Filters
@@ -70,6 +71,17 @@ def test_top_k_plans_as_take_ordered(spark, table_dir, name):
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_dropoff_counts_learners_without_multiplying_progress(spark):
+    contents = spark.createDataFrame([(1, 12, "b"), (1, 11, "a"), (2, 21, None), (2, 22, "d")], "course_serial long, serial long, title string")
+    rows = [(1, 5, 1, 11, 100), (1, 5, 1, 11, 100), (2, 5, 1, 11, 40), (3, 5, 2, 11, 100), (4, 6, 1, 11, None), (5, 6, 1, 12, 99),
+            (6, None, 1, 12, 100), (7, None, 2, 21, 100), (8, 5, 1, None, 100), (9, 5, 1, 99, 100)]
+    progress = spark.createDataFrame([(*r, None) for r in rows], "serial long, user_serial long, course_serial long, "
+                                     "course_content_serial long, progress_percentage int, score double")
+    found = act.content_dropoff(contents, progress)
+    assert sorted(map(tuple, found.collect())) == [(1, 11, 1, "a", 2, 1), (1, 12, 2, "b", 1, 0), (2, 21, 1, None, 0, 0), (2, 22, 2, "d", 0, 0)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exact_median_on_groups_larger_than_the_sketch(spark):
     import numpy as np
     from pyspark.sql import functions as F
